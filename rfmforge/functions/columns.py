@@ -20,7 +20,7 @@ INT_DECIMAL = "decimal(38,0)"
 
 def price_decimal(price: Column) -> Column:
     """A stored double price as decimal(19,4): rounded to 4 places, NaN as null."""
-    return F.when(F.isnan(price), F.lit(None)).otherwise(price.cast(PRICE_TYPE))
+    return F.when(F.isnan(price.cast("double")), F.lit(None)).otherwise(price.cast(PRICE_TYPE))
 
 
 def quantity_decimal(quantity: Column) -> Column:
