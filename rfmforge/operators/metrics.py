@@ -83,7 +83,11 @@ def customer_rfm_quantile(clean: DataFrame, anchor: dt.datetime | None = None) -
 
 def customer_rfm_ntile(clean: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """SQL-profile metrics per stored customer number, with first and last purchase."""
-    totals = customer_totals(clean)
+    return ntile_metrics_from_totals(customer_totals(clean), as_of)
+
+
+def ntile_metrics_from_totals(totals: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """SQL-profile metrics from per-customer totals (frequency, exact spend, first and last purchase)."""
     return totals.select(
         "customer_id",
         calendar_days("last_purchase", as_of).alias("recency_days"),

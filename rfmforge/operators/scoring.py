@@ -76,7 +76,12 @@ def score_customers_ntile(
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """SQL-profile scored customers: metrics, tile scores, cell, average score, segment."""
-    rfm = persisted(customer_rfm_ntile(clean, as_of))
+    return score_ntile_metrics(customer_rfm_ntile(clean, as_of), rows_per_bucket)
+
+
+def score_ntile_metrics(rfm: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Tile scores, cell, average score and segment for SQL-profile customer metrics."""
+    rfm = persisted(rfm)
     ranks = ntile_ranks(rfm, rows_per_bucket)
     scored = with_ntile_scores(rfm, ranks)
     r, f, m = F.col("r_score"), F.col("f_score"), F.col("m_score")
