@@ -13,6 +13,7 @@ from ..functions.columns import qcut_rank_score
 from ..operators import metrics, scoring
 from ..operators.ranking import DEFAULT_ROWS_PER_BUCKET, GlobalRanks
 from ..operators.scoring import QuantileScores
+from ..sources.tables import raw_invoice_lines
 from .lines import clean_lines_ntile, clean_lines_quantile
 
 
@@ -174,3 +175,50 @@ def order_customers_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     ranks = GlobalRanks(scored, {"id": []})
     return ranks.with_rank(scored, "id", "position").select("position", "customer_id")
 
+
+
+def dataset_profile(spark: SparkSession, tables_dir: str, profiles: tuple[str, ...] = ("quantile", "ntile")) -> DataFrame:
+    """One row per profile: raw and clean rows and columns, distinct and scored customers, revenue.
+
+    Scored customers are the rows scoring keeps (for the script profile,
+    customers with positive rounded spend and a purchase time; for the SQL
+    profile, every customer), and revenue is the sum of their rounded spend.
+    Each measure is a single-row aggregate computed on the executors; only
+    those few numbers reach the driver, and no customer order is built.
+    """
+    raw = raw_invoice_lines(spark, tables_dir)
+    raw_rows = raw.count()
+    rows = []
+    for name in profiles:
+        clean = clean_lines_quantile(spark, tables_dir) if name == "quantile" else clean_lines_ntile(spark, tables_dir)
+        lines = clean.agg(
+            F.count(F.lit(1)).alias("clean_rows"),
+            F.count_distinct("customer_id").alias("distinct_customers"),
+        ).first()
+        if name == "quantile":
+            scored, _ = scoring.quantile_candidates(clean)
+            money = "monetary"
+        else:
+            scored = metrics.customer_rfm_ntile(clean)
+            money = "monetary_value"
+        people = scored.agg(
+            F.count(F.lit(1)).alias("scored_customers"),
+            F.coalesce(F.sum(money), F.lit(0)).cast("decimal(38,2)").alias("total_revenue"),
+        ).first()
+        rows.append(
+            (
+                name,
+                raw_rows,
+                len(raw.columns),
+                lines["clean_rows"],
+                len(clean.columns),
+                lines["distinct_customers"],
+                people["scored_customers"],
+                people["total_revenue"],
+            )
+        )
+    schema = (
+        "profile string, raw_rows bigint, raw_columns int, clean_rows bigint, clean_columns int, "
+        "distinct_customers bigint, scored_customers bigint, total_revenue decimal(38,2)"
+    )
+    return spark.createDataFrame(rows, schema)

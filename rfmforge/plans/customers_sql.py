@@ -106,3 +106,28 @@ scored AS (
 )"""
 
 SCORE_CUSTOMERS_QUANTILE_SQL = "WITH " + SCORED_QUANTILE_CTE + "\nSELECT * FROM scored"
+
+# One profile row each: line counts, distinct and scored customers, revenue of the scored.
+DATASET_PROFILE_SQL = (
+    "SELECT * FROM (WITH " + RFM_QUANTILE_CTE + """
+SELECT 'quantile' AS profile,
+       (SELECT count(*) FROM invoice_lines) AS raw_rows,
+       (SELECT count(*) FROM (DESCRIBE invoice_lines)) AS raw_columns,
+       (SELECT count(*) FROM clean) AS clean_rows,
+       6 AS clean_columns,
+       (SELECT count(DISTINCT customer_id) FROM clean) AS distinct_customers,
+       count(*) AS scored_customers,
+       CAST(coalesce(sum(monetary), 0) AS DECIMAL(38,2)) AS total_revenue
+FROM rfm WHERE monetary > 0 AND recency IS NOT NULL)
+UNION ALL
+SELECT * FROM (WITH """ + RFM_NTILE_CTE + """
+SELECT 'ntile' AS profile,
+       (SELECT count(*) FROM invoice_lines) AS raw_rows,
+       (SELECT count(*) FROM (DESCRIBE invoice_lines)) AS raw_columns,
+       (SELECT count(*) FROM clean) AS clean_rows,
+       6 AS clean_columns,
+       (SELECT count(DISTINCT customer_id) FROM clean) AS distinct_customers,
+       count(*) AS scored_customers,
+       CAST(coalesce(sum(monetary_value), 0) AS DECIMAL(38,2)) AS total_revenue
+FROM rfm)"""
+)
