@@ -132,7 +132,8 @@ def cleaning_funnel(raw: DataFrame, profile: str | Profile) -> DataFrame:
     quantity = quantity_decimal(F.col("quantity"))
     price = price_decimal(F.col("unit_price"))
     reason = reject_reason(prof, F.col("invoice_no"), F.col("customer_id"), quantity, price)
-    customer = integer_customer_id(F.col("customer_id")) if prof.normalize_ids else F.col("customer_id")
+    # Only kept lines are normalised: a rejected line may hold text that is not a number.
+    customer = F.when(reason.isNull(), integer_customer_id(F.col("customer_id"))) if prof.normalize_ids else F.col("customer_id")
     invoice = F.coalesce(F.col("invoice_no"), F.lit(MISSING_INVOICE_TEXT)) if prof.keep_null_invoice else F.col("invoice_no")
     staged = raw.select(
         reason.alias("reason"),
