@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the per-customer jobs, used to test them.
+"""Expected-result SQL (DuckDB dialect) for the per-customer jobs, used to test them.
 
 Rounding is written in whole-number arithmetic on exact sums, so the SQL
 states the same half-up or half-to-even rule as the Spark jobs without

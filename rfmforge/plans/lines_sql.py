@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the line-level jobs, used to test them.
+"""Expected-result SQL (DuckDB dialect) for the line-level jobs, used to test them.
 
 Each constant is one query over a view named ``invoice_lines``.  The shared
 fragments are the typed scan and the two cleaning rules, written once here

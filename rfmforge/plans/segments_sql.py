@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the segment reports, used to test them.
+"""Expected-result SQL (DuckDB dialect) for the segment reports, used to test them.
 
 Means and shares are rounded from exact whole-number sums: ``half_up`` as
 (2N + D) div 2D, half to even by comparing the remainder with half the

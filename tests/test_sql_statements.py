@@ -33,7 +33,7 @@ FOLDERS = ("sf0.001", "odd")
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_root, folder, name):
+def test_matches_sql_statement(spark, data_root, folder, name):
     tables = os.path.join(data_root, folder)
     query, sql = CASES[name]
     df = query(spark, tables)
@@ -44,7 +44,7 @@ def test_matches_reference_sql(spark, data_root, folder, name):
 
 
 @pytest.mark.parametrize("name", ["score_customers_ntile", "score_customers_quantile", "quantile_segment_report"])
-def test_matches_reference_sql_at_larger_scale(spark, data_root, name):
+def test_matches_sql_statement_at_larger_scale(spark, data_root, name):
     tables = os.path.join(data_root, "sf0.01")
     query, sql = CASES[name]
     got = [tuple(r) for r in query(spark, tables).collect()]
