@@ -24,16 +24,25 @@ def log_features(scored: DataFrame, keep=("customer_id",)) -> DataFrame:
 
 def feature_moments(df: DataFrame, columns) -> dict[str, tuple[float, float]]:
     """Mean and population standard deviation of each column over all rows."""
-    aggs = []
+    return _moments_and_count(df, columns)[0]
+
+
+def _moments_and_count(df: DataFrame, columns) -> tuple[dict[str, tuple[float, float]], int]:
+    aggs = [F.count(F.lit(1)).alias("__rows")]
     for c in columns:
         aggs += [F.avg(c).alias(f"{c}__mean"), F.stddev_pop(c).alias(f"{c}__sd")]
     row = df.agg(*aggs).first()
-    return {c: (row[f"{c}__mean"], row[f"{c}__sd"]) for c in columns}
+    return {c: (row[f"{c}__mean"], row[f"{c}__sd"]) for c in columns}, int(row["__rows"])
 
 
 def standardize(df: DataFrame, columns=LOG_FEATURES, outputs=Z_FEATURES, keep=("customer_id",)) -> DataFrame:
     """Centre each column and divide by its population deviation; a constant column becomes 0."""
-    moments = feature_moments(df, columns)
+    return standardize_counted(df, columns, outputs, keep)[0]
+
+
+def standardize_counted(df: DataFrame, columns=LOG_FEATURES, outputs=Z_FEATURES, keep=("customer_id",)) -> tuple[DataFrame, int]:
+    """``standardize`` plus the row count, taken in the same aggregate as the moments."""
+    moments, rows = _moments_and_count(df, columns)
     scaled = []
     for c, out in zip(columns, outputs):
         mean, sd = moments[c]
@@ -41,4 +50,4 @@ def standardize(df: DataFrame, columns=LOG_FEATURES, outputs=Z_FEATURES, keep=("
             scaled.append(F.lit(0.0).alias(out))
         else:
             scaled.append(((F.col(c) - F.lit(mean)) / F.lit(sd)).alias(out))
-    return df.select(*keep, *scaled)
+    return df.select(*keep, *scaled), rows

@@ -7,6 +7,7 @@ round; centroids and components are small and travel as literals.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -26,9 +27,21 @@ MONETARY_INDEX = Z.index("z_monetary")
 DEFAULT_CENTROIDS = [[-1.0, 1.0, 1.0], [0.0, 0.0, 0.0], [1.0, -1.0, -1.0], [1.0, 1.0, -1.0]]
 
 
+# Customers per task of the persisted feature table.  K-Means and the silhouette read it once per
+# round, and every task starts a Python worker, so the task count follows the number of customers
+# instead of the shuffle setting: one task for a small shop, thousands for a large one.
+POINTS_PER_TASK = 500_000
+
+
+def _persist_points(points: DataFrame, rows: int) -> DataFrame:
+    """Merge (without a shuffle) into about rows / POINTS_PER_TASK partitions and persist."""
+    tasks = max(1, math.ceil(rows / POINTS_PER_TASK))
+    return points.coalesce(tasks).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def scaled_points(scored: DataFrame) -> DataFrame:
     """Standardised log features of scored customers, persisted for repeated passes."""
-    return feats.standardize(feats.log_features(scored)).persist(StorageLevel.MEMORY_AND_DISK)
+    return _persist_points(*feats.standardize_counted(feats.log_features(scored)))
 
 
 def log_rfm_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,7 +182,7 @@ def cluster_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _segment_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = score_customers_quantile(spark, tables_dir)
     logs = feats.log_features(scored, keep=("customer_id", "segment"))
-    return feats.standardize(logs, keep=("customer_id", "segment")).persist(StorageLevel.MEMORY_AND_DISK)
+    return _persist_points(*feats.standardize_counted(logs, keep=("customer_id", "segment")))
 
 
 def silhouette_euclidean(spark: SparkSession, tables_dir: str) -> DataFrame:

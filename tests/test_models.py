@@ -88,3 +88,14 @@ def test_pca_matches_numpy_eigen(spark):
     proj = pca.project(z, ["a", "b", "c"], comps).orderBy("customer_id").collect()
     want = (zx - zx.mean(0)) @ comps.vectors[:2].T
     np.testing.assert_allclose(np.array([[r.pca1, r.pca2] for r in proj]), want, atol=1e-8)
+
+
+def test_driver_and_shuffle_reductions_agree(spark, monkeypatch):
+    df, _, _ = _points(spark, seed=21)
+    df = df.repartition(6).cache()
+    direct = kmeans.fit(df, FEATURES, ks=(3, 4), restarts=2, seed=7)
+    monkeypatch.setattr(kmeans, "DIRECT_PARTIALS_MAX_TASKS", 0)
+    shuffled = kmeans.fit(df, FEATURES, ks=(3, 4), restarts=2, seed=7)
+    for k in (3, 4):
+        np.testing.assert_allclose(np.array(direct[k].centroids), np.array(shuffled[k].centroids), rtol=1e-9, atol=1e-12)
+        assert direct[k].rounds == shuffled[k].rounds
