@@ -106,7 +106,11 @@ class GlobalRanks:
             name: (_bucket_of(cols[name], bounds[name], 0, len(bounds[name])) if bounds[name] else F.lit(0))
             for name in orderings
         }
-        counts = self._bucket_counts(df, bucket_cols)
+        if self.buckets > 1:
+            counts = self._bucket_counts(df, bucket_cols)
+        else:
+            # One bucket holds every row: its count is n, no pass needed.
+            counts = {(name, 0): self.n for name in orderings}
         self.orderings: dict[str, _Ordering] = {}
         for name, keys in orderings.items():
             size = len(bounds[name]) + 1
