@@ -27,8 +27,8 @@ MONETARY_INDEX = Z.index("z_monetary")
 DEFAULT_CENTROIDS = [[-1.0, 1.0, 1.0], [0.0, 0.0, 0.0], [1.0, -1.0, -1.0], [1.0, 1.0, -1.0]]
 
 
-# Customers per task of the persisted feature table.  K-Means and the silhouette read it once per
-# round, and every task starts a Python worker, so the task count follows the number of customers
+# Customers per task of the persisted feature table.  K-Means reads it once per round, and every
+# task starts a Python worker, so the task count follows the number of customers
 # instead of the shuffle setting: one task for a small shop, thousands for a large one.
 POINTS_PER_TASK = 500_000
 
@@ -182,7 +182,7 @@ def cluster_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _segment_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = score_customers_quantile(spark, tables_dir)
     logs = feats.log_features(scored, keep=("customer_id", "segment"))
-    return _persist_points(*feats.standardize_counted(logs, keep=("customer_id", "segment")))
+    return feats.standardize(logs, keep=("customer_id", "segment")).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def silhouette_euclidean(spark: SparkSession, tables_dir: str) -> DataFrame:
