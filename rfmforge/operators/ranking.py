@@ -170,12 +170,30 @@ class GlobalRanks:
         staged = df.withColumn(f"_bucket_{name}", self.bucket(name))
         return staged.withColumn(rank_col, self.rank(name).cast("long")).drop(f"_bucket_{name}")
 
-    def rows_at(self, df: DataFrame, name: str, positions: list[int], columns: list[str]) -> dict[int, dict]:
-        """Rows at the given 0-based positions of one ordering (order statistics).
+    def values_at(self, df: DataFrame, requests: dict[str, tuple[str, list[int]]]) -> dict[str, dict[int, str]]:
+        """Values of one column at 0-based positions, for several orderings in one job.
 
-        Only the buckets holding a wanted position are ranked, so this reads
-        all rows once but sorts only a few buckets.
+        ``requests`` maps an ordering name to (column, positions); values come
+        back as text so orderings over columns of different types share a pass.
         """
+        parts = []
+        wanted_by: dict[str, dict[tuple[int, int], list[int]]] = {}
+        for name, (column, positions) in requests.items():
+            wanted = self._locate(name, positions)
+            wanted_by[name] = wanted
+            parts.append(
+                self._ranked_hits(df, name, wanted).select(
+                    F.lit(name).alias("_ordering"), "_bucket", "_local", F.col(column).cast("string").alias("_value")
+                )
+            )
+        out: dict[str, dict[int, str]] = {name: {} for name in requests}
+        for row in reduce(DataFrame.unionByName, parts).collect():
+            for pos in wanted_by[row["_ordering"]][(int(row["_bucket"]), int(row["_local"]))]:
+                out[row["_ordering"]][pos] = row["_value"]
+        return out
+
+    def _locate(self, name: str, positions: list[int]) -> dict[tuple[int, int], list[int]]:
+        """(bucket, 1-based place inside it) of each wanted 0-based position."""
         ordering = self.orderings[name]
         wanted: dict[tuple[int, int], list[int]] = {}
         for pos in sorted(set(positions)):
@@ -183,20 +201,32 @@ class GlobalRanks:
                 raise IndexError(f"position {pos} outside 0..{self.n - 1}")
             b = max(i for i, off in enumerate(ordering.offsets) if off <= pos and ordering.counts[i] > 0)
             wanted.setdefault((b, pos - ordering.offsets[b] + 1), []).append(pos)
+        return wanted
+
+    def _ranked_hits(self, df: DataFrame, name: str, wanted: dict[tuple[int, int], list[int]]) -> DataFrame:
+        """Rows at the wanted (bucket, place) pairs; only the buckets holding them are sorted."""
+        ordering = self.orderings[name]
         target_buckets = sorted({b for b, _ in wanted})
         window = Window.partitionBy("_bucket").orderBy(*ordering.cols)
         hit = reduce(
             lambda acc, cond: acc | cond,
             [(F.col("_bucket") == b) & (F.col("_local") == local) for b, local in wanted],
         )
-        rows = (
+        return (
             df.withColumn("_bucket", ordering.bucket)
             .filter(F.col("_bucket").isin(target_buckets))
             .withColumn("_local", F.row_number().over(window))
             .filter(hit)
-            .select("_bucket", "_local", *columns)
-            .collect()
         )
+
+    def rows_at(self, df: DataFrame, name: str, positions: list[int], columns: list[str]) -> dict[int, dict]:
+        """Rows at the given 0-based positions of one ordering (order statistics).
+
+        Only the buckets holding a wanted position are ranked, so this reads
+        all rows once but sorts only a few buckets.
+        """
+        wanted = self._locate(name, positions)
+        rows = self._ranked_hits(df, name, wanted).select("_bucket", "_local", *columns).collect()
         out: dict[int, dict] = {}
         for row in rows:
             for pos in wanted[(int(row["_bucket"]), int(row["_local"]))]:

@@ -106,25 +106,33 @@ def interpolation_positions(n: int, bins: int = SCORE_BINS) -> list[tuple[int, i
 
 def interpolated_edges(ranks: GlobalRanks, df: DataFrame, name: str, column: str, bins: int = SCORE_BINS) -> list[Decimal]:
     """Exact edges at zero-based positions j(n-1)/bins, linearly interpolated, j = 0..bins."""
+    return interpolated_edges_many(ranks, df, {name: column}, bins)[name]
+
+
+def interpolated_edges_many(ranks: GlobalRanks, df: DataFrame, columns: dict[str, str], bins: int = SCORE_BINS) -> dict[str, list[Decimal]]:
+    """``interpolated_edges`` for several orderings (name -> column), fetched in one job."""
     n = ranks.n
     if n == 0:
-        return []
+        return {name: [] for name in columns}
     spots = interpolation_positions(n, bins)
     wanted = set()
     for lo, rem in spots:
         wanted.add(lo)
         if rem:
             wanted.add(lo + 1)
-    values = ranks.rows_at(df, name, sorted(wanted), [column])
-    edges = []
-    for lo, rem in spots:
-        low = Decimal(values[lo][column])
-        if rem:
-            high = Decimal(values[lo + 1][column])
-            edges.append(low + (high - low) * Decimal(rem) / Decimal(bins))
-        else:
-            edges.append(low)
-    return edges
+    values = ranks.values_at(df, {name: (column, sorted(wanted)) for name, column in columns.items()})
+    out: dict[str, list[Decimal]] = {}
+    for name in columns:
+        edges = []
+        for lo, rem in spots:
+            low = Decimal(values[name][lo])
+            if rem:
+                high = Decimal(values[name][lo + 1])
+                edges.append(low + (high - low) * Decimal(rem) / Decimal(bins))
+            else:
+                edges.append(low)
+        out[name] = edges
+    return out
 
 
 @dataclass
@@ -168,8 +176,8 @@ def score_customers_quantile(clean: DataFrame, rows_per_bucket: int = DEFAULT_RO
     n = ranks.n
     if n < 2:
         raise QuantileEdgeError(f"quantile scoring needs at least two customers, found {n}")
-    r_edges = interpolated_edges(ranks, candidates, "r", "recency")
-    m_edges = interpolated_edges(ranks, candidates, "m", "monetary")
+    edges = interpolated_edges_many(ranks, candidates, {"r": "recency", "m": "monetary"})
+    r_edges, m_edges = edges["r"], edges["m"]
     check_edges("recency", r_edges)
     check_edges("monetary", m_edges)
     ranked = ranks.with_rank(candidates, "f", "_f_rank")

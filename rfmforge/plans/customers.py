@@ -122,8 +122,9 @@ def quantile_bin_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     candidates = scoring.persisted(candidates)
     ranks = scoring.quantile_ranks(candidates)
     rows = []
+    both = scoring.interpolated_edges_many(ranks, candidates, {"r": "recency", "m": "monetary"})
     for metric, name in (("recency", "r"), ("monetary", "m")):
-        edges = scoring.interpolated_edges(ranks, candidates, name, metric)
+        edges = both[name]
         for j, edge in enumerate(edges):
             rows.append((metric, j, float(edge), sum(1 for e in edges if e == edge) > 1))
     schema = "metric string, j int, edge double, duplicate boolean"
