@@ -170,9 +170,12 @@ def score_customers_quantile(clean: DataFrame, rows_per_bucket: int = DEFAULT_RO
     ``QuantileEdgeError`` when fewer than two customers remain or when the
     recency or spend edges repeat, before anything is written.
     """
-    candidates, rejected = quantile_candidates(clean)
-    candidates = persisted(candidates)
-    ranks = quantile_ranks(candidates, rows_per_bucket)
+    # Both customer counts come from one aggregate over the persisted customer table.
+    positive = persisted(keep_positive_customers(customer_rfm_quantile(clean)))
+    has_time = F.col("recency").isNotNull()
+    counts = positive.agg(F.count_if(has_time).alias("n"), F.count_if(~has_time).alias("rejected")).first()
+    candidates, rejected = positive.filter(has_time), positive.filter(~has_time)
+    ranks = GlobalRanks(candidates, QUANTILE_ORDERINGS, rows_per_bucket=rows_per_bucket, n=int(counts["n"]))
     n = ranks.n
     if n < 2:
         raise QuantileEdgeError(f"quantile scoring needs at least two customers, found {n}")
@@ -203,7 +206,7 @@ def score_customers_quantile(clean: DataFrame, rows_per_bucket: int = DEFAULT_RO
     return QuantileScores(
         scored=scored,
         rejected=rejected,
-        rejected_count=rejected.count(),
+        rejected_count=int(counts["rejected"]),
         customers=n,
         recency_edges=r_edges,
         monetary_edges=m_edges,
