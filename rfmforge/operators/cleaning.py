@@ -128,21 +128,38 @@ def cleaning_funnel(raw: DataFrame, profile: str | Profile) -> DataFrame:
 
     One row per measure, in funnel order, values as decimals.
     """
-    prof = as_profile(profile)
+    return cleaning_funnels(raw, [profile])
+
+
+def _funnel_view(prof: Profile) -> Column:
+    """One line as seen by one profile: first broken rule, customer, invoice and total."""
     quantity = quantity_decimal(F.col("quantity"))
     price = price_decimal(F.col("unit_price"))
     reason = reject_reason(prof, F.col("invoice_no"), F.col("customer_id"), quantity, price)
     # Only kept lines are normalised: a rejected line may hold text that is not a number.
     customer = F.when(reason.isNull(), integer_customer_id(F.col("customer_id"))) if prof.normalize_ids else F.col("customer_id")
     invoice = F.coalesce(F.col("invoice_no"), F.lit(MISSING_INVOICE_TEXT)) if prof.keep_null_invoice else F.col("invoice_no")
-    staged = raw.select(
+    return F.struct(
+        F.lit(prof.name).alias("profile"),
         reason.alias("reason"),
         customer.alias("customer_id"),
         invoice.alias("invoice_no"),
         line_total(quantity, price).alias("line_total"),
     )
+
+
+def cleaning_funnels(raw: DataFrame, profiles) -> DataFrame:
+    """Cleaning funnels of several profiles from a single scan of the raw lines.
+
+    Each line is projected once per profile and the counts are grouped by
+    profile, so the table is read once however many profiles are compared.
+    One row per (profile, measure), profiles in the given order, measures in
+    funnel order, values as decimals.
+    """
+    profs = [as_profile(p) for p in profiles]
+    staged = raw.select(F.inline(F.array(*[_funnel_view(p) for p in profs])))
     kept = F.col("reason").isNull()
-    totals = staged.agg(
+    totals = staged.groupBy("profile").agg(
         F.count(F.lit(1)).alias("raw_rows"),
         *[F.count_if(F.col("reason") == r).alias(r) for r in REJECT_REASONS],
         F.count_if(kept).alias("clean_rows"),
@@ -163,4 +180,12 @@ def cleaning_funnel(raw: DataFrame, profile: str | Profile) -> DataFrame:
             ]
         )
     )
-    return totals.select(stacked).select(F.lit(prof.name).alias("profile"), "measure", "value", "ord").orderBy("ord").drop("ord")
+    order = F.array_position(F.array(*[F.lit(p.name) for p in profs]), F.col("profile"))
+    # An empty table still reports zero counts for every profile.
+    every = raw.sparkSession.createDataFrame([(p.name,) for p in profs], "profile string")
+    complete = every.join(totals, "profile", "left")
+    return (
+        complete.select("profile", stacked)
+        .orderBy(order, "ord")
+        .select("profile", "measure", "value")
+    )

@@ -76,7 +76,7 @@ def line_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cleaning_funnel(spark: SparkSession, tables_dir: str, profiles: tuple[str, ...] = ("quantile", "ntile")) -> DataFrame:
     """Cleaning funnel counts, one block of measures per profile."""
     raw = raw_invoice_lines(spark, tables_dir)
-    return reduce(DataFrame.unionByName, [cleaning.cleaning_funnel(raw, p) for p in profiles])
+    return cleaning.cleaning_funnels(raw, profiles)
 
 
 def quarantine_rejected_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
