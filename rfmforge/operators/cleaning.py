@@ -105,12 +105,31 @@ def with_reject_reason(raw: DataFrame, profile: str | Profile) -> DataFrame:
 
 def rejected_lines(raw: DataFrame, profile: str | Profile) -> DataFrame:
     """Every raw line that cleaning removes, with its first broken rule."""
-    prof = as_profile(profile)
+    return rejected_lines_of(raw, [profile])
+
+
+def rejected_lines_of(raw: DataFrame, profiles) -> DataFrame:
+    """Lines removed by each of several profiles, with the first broken rule, from one scan.
+
+    A line removed by two profiles appears once per profile.
+    """
+    profs = [as_profile(p) for p in profiles]
+    quantity = quantity_decimal(F.col("quantity"))
+    price = price_decimal(F.col("unit_price"))
+    verdicts = F.array(
+        *[
+            F.struct(
+                F.lit(p.name).alias("profile"),
+                reject_reason(p, F.col("invoice_no"), F.col("customer_id"), quantity, price).alias("reason"),
+            )
+            for p in profs
+        ]
+    )
     return (
-        with_reject_reason(raw, prof)
+        raw.select("*", F.inline(verdicts))
         .filter(F.col("reason").isNotNull())
         .select(
-            F.lit(prof.name).alias("profile"),
+            "profile",
             "reason",
             "invoice_no",
             "stock_code",

@@ -7,12 +7,10 @@ job, which writes its side table.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import PROFILES, profile as as_profile
+from ..config import PROFILES
 from ..functions.columns import line_total, price_decimal
 from ..operators import cleaning
 from ..session import shared_work_dir
@@ -86,7 +84,7 @@ def quarantine_rejected_lines(spark: SparkSession, tables_dir: str, out_dir: str
     (default: the session's shared checkpoint folder).
     """
     raw = raw_invoice_lines(spark, tables_dir)
-    rejected = reduce(DataFrame.unionByName, [cleaning.rejected_lines(raw, as_profile(p)) for p in PROFILES])
+    rejected = cleaning.rejected_lines_of(raw, list(PROFILES))
     target = out_dir or shared_work_dir(spark, "rfmforge", "quarantine")
     # Partitioned by profile and reason on write, without a shuffle: a reason
     # can hold an eighth of all lines, so it must not be funnelled into one task.
