@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..session import shared_work_dir
 from ..sources.tables import read_table
-from . import licenses, mixing, packing, quality, token_files
+from . import licenses, mixing, packing, quality, simhash, token_files
 from .encode import tokenizer_path
 
 
@@ -52,3 +52,9 @@ def pack_documents(docs: DataFrame) -> DataFrame:
     """Encode, cut and pack ``docs``; one row per piece, with a checksum of its ids."""
     pieces = packing.token_pieces(docs, tokenizer_path("word_bpe_49k.json"), end_id=0)
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the smallest doc_id of its group of near-duplicates."""
+    found = simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
