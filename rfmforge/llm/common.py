@@ -42,3 +42,18 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int =
 def texts_of(batch: pa.RecordBatch, column: str = "text") -> pa.Array:
     """The text column with nulls as empty texts."""
     return pc.fill_null(batch.column(column), "")
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], keys: int) -> Iterator[list[np.ndarray]]:
+    """Columns of sorted batches of 64-bit integers, re-cut so that rows with equal first ``keys`` columns stay together."""
+    held: list[np.ndarray] = []
+    for batch in batches:
+        columns = [c.to_numpy() for c in batch.columns]
+        columns = [np.concatenate(pair) for pair in zip(held, columns, strict=True)] if held else columns
+        if not len(columns[0]):
+            continue
+        last = np.all([c == c[-1] for c in columns[:keys]], axis=0)
+        yield [c[~last] for c in columns]
+        held = [c[last] for c in columns]
+    if held:
+        yield held

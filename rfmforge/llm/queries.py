@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..session import shared_work_dir
 from ..sources.tables import read_table
-from . import licenses, mixing, packing, quality, simhash, token_files
+from . import licenses, mixing, packing, quality, simhash, substrings, token_files
 from .encode import tokenizer_path
 
 
@@ -58,3 +58,10 @@ def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and the smallest doc_id of its group of near-duplicates."""
     found = simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document, how many an earlier document repeats, and a digest of the rest."""
+    cut = substrings.drop_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]+", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))

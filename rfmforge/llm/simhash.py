@@ -11,15 +11,13 @@ that share a key are compared bit by bit.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import stored, text_slices, texts_of
+from .common import stored, text_slices, texts_of, whole_groups
 from .components import connected_components
 
 SEGMENTS = ((0, 22), (22, 21), (43, 21))  # first bit and width
@@ -156,8 +154,8 @@ def similar_prints(prints: DataFrame, max_bits: int = MAX_BITS, group_rows: int
                 row, key = golay_keys(own.view(np.uint64), golay)
                 yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(own[row])], ["key", "print"])
 
-    def linked(batches) -> Iterator[pa.RecordBatch]:
-        for key, cell, prints in _whole_groups(batches):
+    def linked(batches):
+        for key, cell, prints in whole_groups(batches, 2):
             group = key * (1 << 30) + cell
             a, b = links_within(prints.view(np.uint64), group, max_bits)
             yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["a", "b"])
@@ -171,19 +169,6 @@ def similar_prints(prints: DataFrame, max_bits: int = MAX_BITS, group_rows: int
     return spread.repartition("key", "cell").sortWithinPartitions("key", "cell").mapInArrow(linked, "a long, b long").distinct()
 
 
-def _whole_groups(batches):
-    """Columns of sorted batches, re-cut so that rows with equal first two columns stay together."""
-    held = [np.zeros(0, np.int64)] * 3
-    for batch in batches:
-        columns = [np.concatenate([h, c.to_numpy()]) for h, c in zip(held, batch.columns, strict=True)]
-        if not len(columns[0]):
-            continue
-        last = (columns[0] == columns[0][-1]) & (columns[1] == columns[1][-1])
-        yield [c[~last] for c in columns]
-        held = [c[last] for c in columns]
-    yield held
-
-
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = MAX_BITS) -> DataFrame:
     """(doc_id, print, component_id): every row of ``docs`` with the smallest doc_id it is linked to.
 
