@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..session import shared_work_dir
 from ..sources.tables import read_table
-from . import licenses, mixing, packing, quality, simhash, substrings, token_files
+from . import katz, licenses, mixing, packing, quality, simhash, substrings, token_files
 from .encode import tokenizer_path
 
 
@@ -65,3 +65,11 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     cut = substrings.drop_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]+", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document, under a model of four fifths of them."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    model, words = katz.fit_katz(docs.where(katz.in_training()))
+    scores = katz.score_texts(docs, model, words)
+    return scores.select("doc_id", (~katz.in_training()).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
