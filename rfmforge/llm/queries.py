@@ -8,12 +8,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import shared_work_dir
 from ..sources.tables import read_table
-from . import katz, licenses, mixing, packing, quality, simhash, substrings, token_files
+from . import katz, licenses, mixing, neighbours, packing, quality, simhash, substrings, token_files, warc
 from .encode import tokenizer_path
 
 
@@ -73,3 +73,50 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model, words = katz.fit_katz(docs.where(katz.in_training()))
     scores = katz.score_texts(docs, model, words)
     return scores.select("doc_id", (~katz.in_training()).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one, against all."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, F.col("vec_id") % 50 == 0)
+
+
+MIN_REVISIT_BYTES = 100
+
+
+def _page_name(column: str) -> Column:
+    return F.concat(F.lit("urn:page:"), column)
+
+
+def _page_number(column: str) -> Column:
+    return F.substring_index(column, ":", -1).cast("long")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every page to WARC archives, equal pages once, and digest what the archives give back."""
+    warc.register_warc(spark)
+    folder = shared_work_dir(spark, "text", f"warc-{uuid.uuid4().hex}")
+    payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", payload.alias("payload"))
+    pages = pages.withColumn("digest", F.sha2("payload", 256)).withColumn("length", F.octet_length("payload").cast("long"))
+    # Short payloads are never shared; a key of their own keeps them from meeting in one task.
+    key = F.when(F.col("length") >= MIN_REVISIT_BYTES, F.col("digest")).otherwise(F.concat(F.lit("page "), "page_id"))
+    pages = pages.withColumn("key", key)
+    firsts = pages.groupBy("key").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").select("key", "first")
+    joined = pages.join(firsts, "key", "left")
+    again = F.col("page_id") > F.col("first")
+    records = joined.select(
+        F.when(again, "revisit").otherwise("response").alias("record_type"),
+        _page_name("page_id").alias("record_id"),
+        F.coalesce("url", _page_name("page_id")).alias("target_uri"),
+        F.concat(F.lit("sha256:"), "digest").alias("payload_digest"),
+        F.when(again, _page_name("first")).alias("refers_to"),
+        F.col("length").alias("payload_length"),
+        F.when(~F.coalesce(again, F.lit(False)), F.col("payload")).alias("payload"),
+    )
+    records.write.format("warc").mode("append").save(folder)
+    archive = spark.read.format("warc")
+    responses = archive.load(folder).where("record_type = 'response'").select("record_id", F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha2("payload", 256).alias("payload_digest"), "record_type", "refers_to")
+    headers = "record_type string, record_id string, payload_digest string, refers_to string, payload_length long"
+    revisits = archive.schema(headers).load(folder).where("record_type = 'revisit'").select("record_id", F.col("payload_length").alias("payload_bytes"), F.substring_index("payload_digest", ":", -1).alias("payload_digest"), "record_type", "refers_to")
+    return responses.unionByName(revisits).select(_page_number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", _page_number("refers_to").alias("refers_to"))
