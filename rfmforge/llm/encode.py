@@ -12,6 +12,7 @@ from __future__ import annotations
 import functools
 import json
 import os
+import unicodedata
 from array import array
 
 import numpy as np
@@ -22,6 +23,10 @@ CUT = "\0"
 # Texts whose blanks come in mixed runs, start the text, or that hold the cut mark.
 _UNSAFE = r"(^|[\s\p{Z}\x0b\x1c-\x1f\x{85}\x{180e}]) |\x00"
 
+# Byte-level vocabularies write each byte as one visible character: itself where it has one, else from U+0100 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(sorted(set(range(256)) - _VISIBLE))}
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A vocabulary file in ``folder``, or in the folder that TOKENIZER_DIR names."""
@@ -31,10 +36,10 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 class TextEncoder:
     """Encodes texts with a ``tokenizers`` file; special-token strings in a text are ordinary text.
 
-    Ids of up to ``max_pieces`` distinct pieces are kept; the store starts anew when it is full.
+    Ids of distinct pieces are kept.  When there are ``max_pieces``, those used since the last such time stay.
     """
 
-    def __init__(self, path: str, max_pieces: int = 500_000):
+    def __init__(self, path: str, max_pieces: int = 400_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -46,18 +51,38 @@ class TextEncoder:
         self.keeps_blanks = first.get("type") == "ByteLevel" and bool(first.get("use_regex")) and not first.get("add_prefix_space") and not spec["normalizer"]
         part = first.get("pretokenizers", [{}])[0]
         self.drops_blanks = part.get("behavior") == "Removed" and bool(part.get("invert")) and r"[^\s\p{L}\p{N}]+" in part["pattern"].get("Regex", "")
-        self.max_pieces, self.known = max_pieces, {}
+        self.max_pieces, self.known, self.older = max_pieces, {}, {}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _word(self, piece: str) -> str | None:
+        """The model's own spelling of a piece that is one word, or None if it isn't plainly one."""
+        word = piece.removeprefix(" ")
+        if not word.isalpha():
+            return None
+        if self.drops_blanks:
+            piece = word.lower()
+            if not piece.isascii() and not (piece.isalpha() and unicodedata.is_normalized("NFC", word) and "\u03a3" not in word):
+                return None
+        return piece.encode().decode("latin-1").translate(BYTE_LETTERS)
+
     def _pieces(self, pieces: list[str]) -> list[bytes]:
-        new = [p for p in pieces if p not in self.known]
-        if len(self.known) + len(new) > self.max_pieces:
-            self.known, new = {}, pieces
-        for i in range(0, len(new), 4096):
-            self.known.update(zip(new[i : i + 4096], self._whole(new[i : i + 4096]), strict=True))
-        return [self.known[p] for p in pieces]
+        """Ids of each piece.  Single words go straight to the model, which saves half of the time."""
+        if len(self.known) + len(pieces) > self.max_pieces:
+            self.known, self.older = {}, self.known
+        known, older, rest = self.known, self.older, []
+        for piece in pieces:
+            if piece not in known:
+                if piece in older:
+                    known[piece] = older[piece]
+                elif word := self._word(piece):
+                    known[piece] = array("I", [token.id for token in self.tokenizer.model.tokenize(word)]).tobytes()
+                else:
+                    rest.append(piece)
+        for i in range(0, len(rest), 4096):
+            known.update(zip(rest[i : i + 4096], self._whole(rest[i : i + 4096]), strict=True))
+        return [known[piece] for piece in pieces]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts end to end, where each text starts with one more start at the end)."""
