@@ -90,7 +90,7 @@ class KatzModel:
             higher, lower = self.orders[level], self.orders[level - 1]
             at = np.full(len(tokens), -1)
             at[where] = higher.find(keys)
-            score = score + np.where(before >= 0, lower.backoff[np.maximum(before, 0)], 0.0)
+            score = score + np.where(before >= 0, np.r_[lower.backoff, 0.0][before], 0.0)
             score[at >= 0] = higher.probability[at[at >= 0]]
         return found, score
 

@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 
 def poisson_steps(rate: float) -> np.ndarray:
@@ -25,7 +26,7 @@ def poisson_steps(rate: float) -> np.ndarray:
     return np.minimum(np.cumsum(np.exp(logs)), 1.0)
 
 
-@F.pandas_udf("array<double>")
+@F.pandas_udf(ArrayType(DoubleType()))
 def _steps(rates: pd.Series) -> pd.Series:
     return rates.map(poisson_steps)
 
