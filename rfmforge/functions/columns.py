@@ -114,6 +114,17 @@ def tile_from_rank(rank: Column, n: Column | int, tiles: int = 5) -> Column:
     )
 
 
+def tile_starts(n: int, tiles: int = 5) -> list[int]:
+    """0-based positions where tiles 2, 3, … of ``n`` rows begin."""
+    base, extra = divmod(n, tiles)
+    return [t * base + min(t, extra) for t in range(1, tiles)]
+
+
+def rank_bin_starts(n: int, bins: int = 5) -> list[int]:
+    """0-based positions where quantile bins 2, 3, … over the ranks 1..n begin."""
+    return [b * (n - 1) // bins + 1 for b in range(1, bins)]
+
+
 def qcut_rank_score(rank: Column, n: int, bins: int = 5) -> Column:
     """Quantile bin (1..bins) of a rank among 1..n: max(1, ceil(bins (p - 1) / (n - 1))).
 

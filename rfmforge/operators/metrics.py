@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,9 +40,9 @@ def customer_totals(clean: DataFrame) -> DataFrame:
     )
 
 
-def anchor_timestamp(clean: DataFrame) -> dt.datetime | None:
+def anchor_timestamp(clean: DataFrame, time: str = "invoice_ts") -> dt.datetime | None:
     """Latest clean purchase time plus exactly one day (time of day kept); None if no time."""
-    latest = clean.agg(F.max("invoice_ts").alias("latest")).first()["latest"]
+    latest = clean.agg(F.max(time).alias("latest")).first()["latest"]
     if latest is None:
         return None
     return latest + dt.timedelta(days=1)
@@ -68,11 +69,13 @@ def calendar_days(last: str, as_of: dt.date):
 def customer_rfm_quantile(clean: DataFrame, anchor: dt.datetime | None = None) -> DataFrame:
     """Script-profile metrics per customer: elapsed-day recency, invoices, half-even spend.
 
-    ``anchor`` defaults to the latest clean purchase plus one day.
+    ``anchor`` defaults to the latest clean purchase plus one day.  It is taken
+    from the customers' last purchases, so the lines are read once.
     """
-    if anchor is None:
-        anchor = anchor_timestamp(clean)
     totals = customer_totals(clean)
+    if anchor is None:
+        totals = totals.persist(StorageLevel.MEMORY_AND_DISK)
+        anchor = anchor_timestamp(totals, "last_purchase")
     return totals.select(
         "customer_id",
         elapsed_days("last_purchase", anchor).alias("recency"),

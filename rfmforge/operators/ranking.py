@@ -192,6 +192,28 @@ class GlobalRanks:
                 out[row["_ordering"]][pos] = row["_value"]
         return out
 
+    def bins(self, df: DataFrame, starts: dict[str, list[int]]) -> dict[str, Column]:
+        """Bin (from 1) of a row under each ordering, where bin i + 2 starts at 0-based position ``starts[i]``.
+
+        Only the keys at those positions are looked up, in one job.  A row's
+        bin then follows from comparing its own key with them, so adding it
+        needs neither a shuffle nor a rank of every row.
+        """
+        parts, wanted_by = [], {}
+        for name, positions in starts.items():
+            wanted_by[name] = self._locate(name, [p for p in positions if p < self.n])
+            if wanted_by[name]:
+                keys = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(self.orderings[name].cols)])
+                parts.append(self._ranked_hits(df, name, wanted_by[name]).select("_bucket", "_local", keys.alias(f"_key_{name}")))
+        found: dict[str, dict[int, tuple]] = {name: {} for name in starts}
+        if parts:
+            for row in reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).collect():
+                name = next(n for n in starts if f"_key_{n}" in row and row[f"_key_{n}"] is not None)
+                for position in wanted_by[name][(int(row["_bucket"]), int(row["_local"]))]:
+                    found[name][position] = tuple(row[f"_key_{name}"])
+        bounds = {name: [found[name][p] for p in sorted(positions) if p < self.n] for name, positions in starts.items()}
+        return {name: _bucket_of(self.orderings[name].cols, keys, 0, len(keys)) + 1 for name, keys in bounds.items()}
+
     def _locate(self, name: str, positions: list[int]) -> dict[tuple[int, int], list[int]]:
         """(bucket, 1-based place inside it) of each wanted 0-based position."""
         ordering = self.orderings[name]

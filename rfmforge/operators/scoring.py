@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_AS_OF, NTILE, QUANTILE, SCORE_BINS
 from ..functions.columns import (
     count_exceeding,
-    qcut_rank_score,
+    rank_bin_starts,
     round_ratio,
     score_cell,
     segment_label,
-    tile_from_rank,
+    tile_starts,
 )
 from .metrics import customer_rfm_ntile, customer_rfm_quantile, keep_positive_customers
 from .ranking import DEFAULT_ROWS_PER_BUCKET, GlobalRanks, OrderKey
@@ -62,12 +62,8 @@ def ntile_ranks(rfm: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET)
 
 def with_ntile_scores(rfm: DataFrame, ranks: GlobalRanks, bins: int = SCORE_BINS) -> DataFrame:
     """Add r_score, f_score and m_score as equal-count tiles of the exact ranks."""
-    out = rfm
-    for name in ("r", "f", "m"):
-        out = ranks.with_rank(out, name, f"_{name}_rank")
-    for name in ("r", "f", "m"):
-        out = out.withColumn(f"{name}_score", tile_from_rank(F.col(f"_{name}_rank"), ranks.n, bins))
-    return out.drop("_r_rank", "_f_rank", "_m_rank")
+    tiles = ranks.bins(rfm, {name: tile_starts(ranks.n, bins) for name in ("r", "f", "m")})
+    return rfm.withColumns({f"{name}_score": tile.cast("int") for name, tile in tiles.items()})
 
 
 def score_customers_ntile(
@@ -183,13 +179,12 @@ def score_customers_quantile(clean: DataFrame, rows_per_bucket: int = DEFAULT_RO
     r_edges, m_edges = edges["r"], edges["m"]
     check_edges("recency", r_edges)
     check_edges("monetary", m_edges)
-    ranked = ranks.with_rank(candidates, "f", "_f_rank")
     r_score = (SCORE_BINS - count_exceeding(F.col("recency"), r_edges[1:-1])).cast("int")
-    f_score = qcut_rank_score(F.col("_f_rank"), n, SCORE_BINS)
+    f_score = ranks.bins(candidates, {"f": rank_bin_starts(n, SCORE_BINS)})["f"].cast("int")
     m_score = (1 + count_exceeding(F.col("monetary"), m_edges[1:-1])).cast("int")
     r, f, m = F.col("r_score"), F.col("f_score"), F.col("m_score")
     scored = (
-        ranked.select("customer_id", "recency", "frequency", "monetary", r_score.alias("r_score"), f_score.alias("f_score"), m_score.alias("m_score"))
+        candidates.select("customer_id", "recency", "frequency", "monetary", r_score.alias("r_score"), f_score.alias("f_score"), m_score.alias("m_score"))
         .select(
             "customer_id",
             "recency",
@@ -213,6 +208,24 @@ def score_customers_quantile(clean: DataFrame, rows_per_bucket: int = DEFAULT_RO
     )
 
 
+def score_by_edges(candidates: DataFrame, metric: str) -> DataFrame:
+    """customer_id, ``metric`` (recency or monetary) and its 1-5 score by interpolated quantile edges.
+
+    Fails only when this metric's own edges repeat.  Recent customers and high
+    spenders get 5.
+    """
+    name = metric[0]
+    candidates = persisted(candidates)
+    ranks = GlobalRanks(candidates, {name: QUANTILE_ORDERINGS[name]})
+    if ranks.n < 2:
+        raise QuantileEdgeError(f"quantile scoring needs at least two customers, found {ranks.n}")
+    edges = interpolated_edges(ranks, candidates, name, metric)
+    check_edges(metric, edges)
+    above = count_exceeding(F.col(metric), edges[1:-1])
+    score = SCORE_BINS - above if metric == "recency" else 1 + above
+    return candidates.select("customer_id", metric, score.cast("int").alias(f"{name}_score"))
+
+
 def frequency_ordinal_rank(candidates: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Distinct rank 1..n by invoice count, ties by customer number as text."""
     ranks = GlobalRanks(candidates, {"f": QUANTILE_ORDERINGS["f"]}, rows_per_bucket=rows_per_bucket)

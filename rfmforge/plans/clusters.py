@@ -197,11 +197,11 @@ def silhouette_sampled(spark: SparkSession, tables_dir: str, m: int = 20_000) ->
     return result.select("silhouette", "sampled", "customers")
 
 
-def sweep_k(spark: SparkSession, tables_dir: str, ks=range(2, 9), restarts: int = 10, seed: int = 42, sample: int = 20_000) -> DataFrame:
+def sweep_k(spark: SparkSession, tables_dir: str, ks=range(2, 9), restarts: int = 10, seed: int = 42, sample: int | None = None) -> DataFrame:
     """Elbow data: best-of-restarts inertia and Euclidean silhouette for each k.
 
     All k x restarts fits advance together, one pass per round; the silhouettes
-    of all k share one pass of distances (exact up to ``sample`` customers).
+    of all k share one pass of distances, exact unless ``sample`` bounds the customers scored.
     """
     points = scaled_points(score_customers_quantile(spark, tables_dir))
     best = kmeans.fit(points, Z, ks=tuple(ks), restarts=restarts, seed=seed)

@@ -92,11 +92,15 @@ def score_customers_ntile(spark: SparkSession, tables_dir: str, as_of: dt.date =
 
 
 def recency_quantile_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return score_customers_quantile(spark, tables_dir).select("customer_id", "recency", "r_score")
+    """Recency scores; fails only on repeated recency edges."""
+    candidates, _ = scoring.quantile_candidates(clean_lines_quantile(spark, tables_dir))
+    return scoring.score_by_edges(candidates, "recency")
 
 
 def monetary_quantile_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return score_customers_quantile(spark, tables_dir).select("customer_id", "monetary", "m_score")
+    """Spend scores; fails only on repeated spend edges."""
+    candidates, _ = scoring.quantile_candidates(clean_lines_quantile(spark, tables_dir))
+    return scoring.score_by_edges(candidates, "monetary")
 
 
 def frequency_ordinal_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
