@@ -14,7 +14,7 @@ from ..config import PROFILES
 from ..functions.columns import line_total, price_decimal
 from ..operators import cleaning
 from ..session import shared_work_dir
-from ..sinks.versioned import latest_run, write_run
+from ..sinks.versioned import write_run
 from ..sources.tables import raw_invoice_lines, scan_invoice_lines
 
 
@@ -88,5 +88,6 @@ def quarantine_rejected_lines(spark: SparkSession, tables_dir: str, out_dir: str
     target = out_dir or shared_work_dir(spark, "rfmforge", "quarantine")
     # Partitioned by profile and reason on write, without a shuffle: a reason
     # can hold an eighth of all lines, so it must not be funnelled into one task.
-    write_run(rejected, target, "parquet", partition_by=("profile", "reason"))
-    return spark.read.parquet(latest_run(spark, target)).select(*rejected.columns)
+    path = write_run(rejected, target, "parquet", partition_by=("profile", "reason"))
+    # With no line removed there is no file to take the schema from.
+    return spark.read.schema(rejected.schema).parquet(path).select(*rejected.columns)

@@ -72,10 +72,8 @@ def apply_files(batch: DataFrame, epoch: int, landing_root: str, files_store: st
     registry = files_store.read_many(earlier, "registry", REGISTRY_SCHEMA).unionByName(files.select(*REGISTRY_SCHEMA_COLUMNS))
     chosen = select_folder_files(registry).filter(F.col("chosen")).select("file_path")
     all_headers = files_store.read_many(earlier, "headers", HEADER_SCHEMA).unionByName(headers)
-    bad = all_headers.join(chosen, "file_path", "left_semi").filter(~F.col("ok")).limit(20).collect()
-    if bad:
-        details = "; ".join(f"{r['file_path']} lacks {r['missing']}" for r in bad)
-        raise exports.ExportLoadError(f"export files lack required columns: {details}")
+    bad = all_headers.join(chosen, "file_path", "left_semi")
+    exports.fail_on_any(exports.missing_columns(bad), "export files lack required columns")
     commit = state.tagged(files.drop("content"), "registry", FILE_COLUMNS).unionByName(state.tagged(headers, "headers", FILE_COLUMNS))
     files_store.write(epoch, commit)
     headers.unpersist()
