@@ -3,7 +3,9 @@
 Reading plans one partition per group of files.  Filters on record type and
 other header fields go down to the reader, which parses a record's headers
 first and steps over the block of records it doesn't need.  A schema without
-``payload`` leaves all payloads unread.
+``payload`` leaves all payloads unread.  Payloads are stored gzip-encoded, as web
+servers send them, and only those read are decoded; digests and lengths are of
+the decoded payload.
 
 Writing makes one file per task.  The manifest written at the end names the
 files that count, so files of lost or repeated tasks are never read.
@@ -39,6 +41,7 @@ HEADERS = {
     "refers_to": "WARC-Refers-To",
 }
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+LENGTH = "X-Payload-Length"  # bytes of the decoded payload, also where the payload is elsewhere
 MANIFEST = "_files.json"
 PARTITION_BYTES = 64 << 20
 BATCH_BYTES = 8 << 20
@@ -50,18 +53,19 @@ def _plain(value: str) -> str:
 
 
 def format_record(row: dict, date: str) -> tuple[bytes, bytes]:
-    """(headers, payload) of one record; a revisit has the HTTP headers of its response but no payload."""
+    """(headers, encoded payload) of one record; a revisit has the HTTP headers of its response but no payload."""
     payload = b"" if row["record_type"] == "revisit" else row["payload"] or b""
     length = row["payload_length"] if row["payload_length"] is not None else len(payload)
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {length}\r\n\r\n".encode()
-    lines = [f"WARC-Date: {date}", "Content-Type: application/http; msgtype=response", f"Content-Length: {len(http) + len(payload)}"]
+    body = gzip.compress(payload, 6, mtime=0) if payload else b""
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Encoding: gzip\r\nContent-Length: {len(body)}\r\n\r\n".encode()
+    lines = [f"WARC-Date: {date}", "Content-Type: application/http; msgtype=response", f"Content-Length: {len(http) + len(body)}", f"{LENGTH}: {length}"]
     for name, header in HEADERS.items():
         if row[name] is not None:
             value = _plain(row[name])
             lines.append(f"{header}: <{value}>" if name in ("record_id", "refers_to") else f"{header}: {value}")
     if row["record_type"] == "revisit":
         lines.append(f"WARC-Profile: {REVISIT}")
-    return "\r\n".join(["WARC/1.1", *lines, "", ""]).encode() + http, payload
+    return "\r\n".join(["WARC/1.1", *lines, "", ""]).encode() + http, body
 
 
 def _fields(stream, end: bytes = b"\r\n") -> dict[str, str]:
@@ -85,15 +89,18 @@ def read_records(stream, wanted: dict[str, set], with_payload: bool) -> Iterator
         row = {name: headers.get(header.lower()) for name, header in HEADERS.items()}
         row |= {name: row[name].strip("<>") for name in ("record_id", "refers_to") if row[name]}
         if all(row[name] in values for name, values in wanted.items()):
-            row["payload_length"] = left
+            http = {}
             if headers.get("content-type", "").startswith("application/http"):
                 start = stream.tell()
                 stream.readline()
                 http = _fields(stream)
                 left -= stream.tell() - start
-                row["payload_length"] = int(http.get("content-length", left))
+            encoded = http.get("content-encoding") == "gzip"
+            length = headers.get(LENGTH.lower(), None if encoded else http.get("content-length", left))
+            row["payload_length"] = None if length is None else int(length)
             if with_payload:
-                row["payload"], left = stream.read(left), 0
+                payload, left = stream.read(left), 0
+                row["payload"] = gzip.decompress(payload) if encoded and payload else payload
             yield row
         stream.seek(left, io.SEEK_CUR)
 
