@@ -120,7 +120,7 @@ def _best(queries: np.ndarray, vectors: np.ndarray, many: int) -> tuple[np.ndarr
 
 
 def nearest_neighbours(
-    vectors: DataFrame, is_query: Column, neighbours: int = 5, recall: float = 0.97, sample: int = 20_000, leaf_rows: int = 500, calibration: int = 200
+    vectors: DataFrame, is_query: Column, neighbours: int = 5, recall: float = 0.97, sample: int = 20_000, leaf_rows: int | None = None, calibration: int = 200
 ) -> DataFrame:
     """(query_id, rank, vec_id, score): the nearest found to each row where ``is_query``, itself left out.
 
@@ -128,7 +128,9 @@ def nearest_neighbours(
     precision; ties go to the smaller vec_id.  Rows without a usable vector or
     an id, or with another number of components than most, take no part.
     ``sample`` bounds the vectors that fit the tree, ``calibration`` those
-    queries that set the visits for the wanted ``recall``.
+    queries that set the visits for the wanted ``recall``.  A leaf holds about
+    ``leaf_rows`` vectors, by default eight times the root of their number, so
+    that the leaves a query visits grow more slowly than the vectors.
     """
     empty = "query_id long, rank int, vec_id long, score double"
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", is_query.alias("asks")).where(usable() & F.col("vec_id").isNotNull())
@@ -141,7 +143,7 @@ def nearest_neighbours(
     distinct = stored(few.groupBy("embedding").agg(F.array_sort(F.collect_list("vec_id")).alias("ids")).withColumn("first", F.col("ids")[0]), "vectors")
     count = distinct.count()
     fitted = distinct.orderBy(F.xxhash64("first"), "first").limit(sample).select("embedding").toArrow()
-    tree = fit_tree(_units(_matrix(fitted.column("embedding"))), count, leaf_rows)
+    tree = fit_tree(_units(_matrix(fitted.column("embedding"))), count, leaf_rows or int(8 * count**0.5))
 
     def file(batches):
         for batch in batches:
