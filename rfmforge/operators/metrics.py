@@ -32,7 +32,12 @@ def invoice_totals(clean: DataFrame) -> DataFrame:
 
 def customer_totals(clean: DataFrame) -> DataFrame:
     """One row per customer: distinct invoices, exact spend, first and last purchase time."""
-    return invoice_totals(clean).groupBy("customer_id").agg(
+    return totals_of_invoices(invoice_totals(clean))
+
+
+def totals_of_invoices(invoices: DataFrame) -> DataFrame:
+    """``customer_totals`` from rows of ``invoice_totals``."""
+    return invoices.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("frequency"),
         F.sum("spend").alias("spend"),
         F.min("first_ts").alias("first_purchase"),

@@ -68,10 +68,10 @@ def apply_files(batch: DataFrame, epoch: int, landing_root: str, files_store: st
     parsed_store.write(epoch, state.tagged(rows, "rows", [(c, "bigint" if c == "row_number" else "string") for c in parsers.ROW_COLUMNS]))
     headers = exports.check_headers(readable).persist()
 
-    earlier = [e for e in files_store.epochs if e < epoch]
-    registry = files_store.read_many(earlier, "registry", REGISTRY_SCHEMA).unionByName(files.select(*REGISTRY_SCHEMA_COLUMNS))
+    earlier = files_store.before(epoch)
+    registry = files_store.read(earlier, "registry", REGISTRY_SCHEMA).unionByName(files.select(*REGISTRY_SCHEMA_COLUMNS))
     chosen = select_folder_files(registry).filter(F.col("chosen")).select("file_path")
-    all_headers = files_store.read_many(earlier, "headers", HEADER_SCHEMA).unionByName(headers)
+    all_headers = files_store.read(earlier, "headers", HEADER_SCHEMA).unionByName(headers)
     bad = all_headers.join(chosen, "file_path", "left_semi")
     exports.fail_on_any(exports.missing_columns(bad), "export files lack required columns")
     commit = state.tagged(files.drop("content"), "registry", FILE_COLUMNS).unionByName(state.tagged(headers, "headers", FILE_COLUMNS))
@@ -106,7 +106,7 @@ def ingested_lines(spark: SparkSession, state_dir: str) -> DataFrame:
     """The raw line table: typed rows of the currently chosen files of every folder."""
     files_store = state.EpochStore(spark, state_dir, "files")
     parsed_store = state.EpochStore(spark, state_dir, "parsed")
-    registry = files_store.read_many(files_store.epochs, "registry", REGISTRY_SCHEMA)
+    registry = files_store.read(files_store.epochs, "registry", REGISTRY_SCHEMA)
     chosen = select_folder_files(registry).filter(F.col("chosen")).select("file_path")
-    rows = parsed_store.read_many(files_store.epochs, "rows", parsers.ROW_SCHEMA)
+    rows = parsed_store.read(files_store.epochs, "rows", parsers.ROW_SCHEMA)
     return exports.typed_lines(rows.join(chosen, "file_path", "left_semi"))
