@@ -10,6 +10,7 @@ edge values and the bucket counts reach the driver.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -30,6 +31,9 @@ from .metrics import customer_rfm_ntile, customer_rfm_quantile, keep_positive_cu
 from .ranking import DEFAULT_ROWS_PER_BUCKET, GlobalRanks, OrderKey
 
 
+log = logging.getLogger(__name__)
+
+
 class QuantileEdgeError(ValueError):
     """Raised when quantile scoring cannot proceed: repeated edges or too few customers."""
 
@@ -208,6 +212,12 @@ def score_customers_quantile(clean: DataFrame, rows_per_bucket: int = DEFAULT_RO
     )
 
 
+def report_rejected(scores: QuantileScores, path: str) -> None:
+    """Log how many customers scoring left out, and where they are listed."""
+    if scores.rejected_count:
+        log.warning("%d customers have no purchase time and are not scored; they are listed in %s", scores.rejected_count, path)
+
+
 def score_by_edges(candidates: DataFrame, metric: str) -> DataFrame:
     """customer_id, ``metric`` (recency or monetary) and its 1-5 score by interpolated quantile edges.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..models import features as feats
 from ..models import kmeans, pca
 from ..models.silhouette import silhouette, silhouettes
-from .customers import score_customers_quantile
+from .customers import quantile_scores
 
 Z = list(feats.Z_FEATURES)
 MONETARY_INDEX = Z.index("z_monetary")
@@ -45,11 +45,11 @@ def scaled_points(scored: DataFrame) -> DataFrame:
 
 
 def log_rfm_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feats.log_features(score_customers_quantile(spark, tables_dir))
+    return feats.log_features(quantile_scores(spark, tables_dir).scored)
 
 
 def standardize_rfm_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feats.standardize(feats.log_features(score_customers_quantile(spark, tables_dir)))
+    return feats.standardize(feats.log_features(quantile_scores(spark, tables_dir).scored))
 
 
 @dataclass
@@ -87,7 +87,7 @@ def _centroid_frame(spark: SparkSession, centroids: list[list[float]]) -> DataFr
 
 def fit_kmeans(spark: SparkSession, tables_dir: str, k: int = 4, restarts: int = 10, seed: int = 42) -> DataFrame:
     """Best of ``restarts`` seeded K-Means fits: one row per cluster with centroid, members and inertia."""
-    points = scaled_points(score_customers_quantile(spark, tables_dir))
+    points = scaled_points(quantile_scores(spark, tables_dir).scored)
     model = fit_best(points, k, restarts, seed)
     summary = cluster_summary(points, model.centroids)
     return _centroid_frame(spark, model.centroids).join(summary, "cluster").select(
@@ -112,7 +112,7 @@ def cluster_inertia(spark: SparkSession, tables_dir: str, centroids=None) -> Dat
 
 def kmeans_from_given_centroids(spark: SparkSession, tables_dir: str, centroids=None) -> DataFrame:
     """Lloyd rounds from fixed starting centroids until no assignment changes (at most 300)."""
-    points = scaled_points(score_customers_quantile(spark, tables_dir))
+    points = scaled_points(quantile_scores(spark, tables_dir).scored)
     run = kmeans.from_centroids(points, Z, centroids or DEFAULT_CENTROIDS)
     summary = cluster_summary(points, run.centroids)
     return (
@@ -124,7 +124,7 @@ def kmeans_from_given_centroids(spark: SparkSession, tables_dir: str, centroids=
 
 
 def pca_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
-    points = scaled_points(score_customers_quantile(spark, tables_dir))
+    points = scaled_points(quantile_scores(spark, tables_dir).scored)
     comps = pca.principal_components(points, Z)
     return pca.project(points, Z, comps)
 
@@ -149,7 +149,7 @@ def clustered_customers(scored: DataFrame, k: int = 4, restarts: int = 10, seed:
 
 def cluster_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """K-Means cluster (k=4, best of 10) and two principal coordinates per scored customer."""
-    return clustered_customers(score_customers_quantile(spark, tables_dir))
+    return clustered_customers(quantile_scores(spark, tables_dir).scored)
 
 
 def cluster_map(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,7 +157,7 @@ def cluster_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _scored_with_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scored = score_customers_quantile(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    scored = quantile_scores(spark, tables_dir).scored.persist(StorageLevel.MEMORY_AND_DISK)
     return scored.join(clustered_customers(scored), "customer_id")
 
 
@@ -180,7 +180,7 @@ def cluster_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _segment_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scored = score_customers_quantile(spark, tables_dir)
+    scored = quantile_scores(spark, tables_dir).scored
     logs = feats.log_features(scored, keep=("customer_id", "segment"))
     return feats.standardize(logs, keep=("customer_id", "segment")).persist(StorageLevel.MEMORY_AND_DISK)
 
@@ -203,7 +203,7 @@ def sweep_k(spark: SparkSession, tables_dir: str, ks=range(2, 9), restarts: int
     All k x restarts fits advance together, one pass per round; the silhouettes
     of all k share one pass of distances, exact unless ``sample`` bounds the customers scored.
     """
-    points = scaled_points(score_customers_quantile(spark, tables_dir))
+    points = scaled_points(quantile_scores(spark, tables_dir).scored)
     best = kmeans.fit(points, Z, ks=tuple(ks), restarts=restarts, seed=seed)
     labelled = points.select(
         "customer_id", *Z, *[kmeans.nearest(Z, best[k].centroids)["cluster"].alias(f"k{k}") for k in ks]

@@ -13,6 +13,8 @@ from ..functions.columns import qcut_rank_score
 from ..operators import metrics, scoring
 from ..operators.ranking import DEFAULT_ROWS_PER_BUCKET, GlobalRanks
 from ..operators.scoring import QuantileScores
+from ..session import shared_work_dir
+from ..sinks.versioned import write_run
 from ..sources.tables import raw_invoice_lines
 from .lines import clean_lines_ntile, clean_lines_quantile
 
@@ -81,9 +83,18 @@ def quantile_scores(spark: SparkSession, tables_dir: str, rows_per_bucket: int =
     return scoring.score_customers_quantile(clean_lines_quantile(spark, tables_dir), rows_per_bucket)
 
 
-def score_customers_quantile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Script-profile scored customers (fails on repeated quantile edges)."""
-    return quantile_scores(spark, tables_dir).scored
+def score_customers_quantile(spark: SparkSession, tables_dir: str, rejected_dir: str | None = None) -> DataFrame:
+    """Script-profile scored customers (fails on repeated quantile edges).
+
+    Customers without any purchase time are not scored.  If there are any, they
+    are written to ``rejected_dir`` (by default in the shared working folder),
+    and the log gives their number.
+    """
+    scores = quantile_scores(spark, tables_dir)
+    if scores.rejected_count:
+        path = write_run(scores.rejected, rejected_dir or shared_work_dir(spark, "rfmforge", "rejected-customers"))
+        scoring.report_rejected(scores, path)
+    return scores.scored
 
 
 def score_customers_ntile(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -153,13 +164,13 @@ def monetary_ntile_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rfm_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three-digit score codes of both profiles."""
-    q = score_customers_quantile(spark, tables_dir).select(F.lit("quantile").alias("profile"), "customer_id", F.col("rfm_score").alias("rfm_cell"))
+    q = quantile_scores(spark, tables_dir).scored.select(F.lit("quantile").alias("profile"), "customer_id", F.col("rfm_score").alias("rfm_cell"))
     n = score_customers_ntile(spark, tables_dir).select(F.lit("ntile").alias("profile"), "customer_id", "rfm_cell")
     return q.unionByName(n)
 
 
 def rfm_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return score_customers_quantile(spark, tables_dir).select("customer_id", "rfm_sum")
+    return quantile_scores(spark, tables_dir).scored.select("customer_id", "rfm_sum")
 
 
 def rfm_average(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,7 +178,7 @@ def rfm_average(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quantile_segment_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return score_customers_quantile(spark, tables_dir).select("customer_id", "r_score", "f_score", "m_score", "segment")
+    return quantile_scores(spark, tables_dir).scored.select("customer_id", "r_score", "f_score", "m_score", "segment")
 
 
 def ntile_segment_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,7 +187,7 @@ def ntile_segment_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_customers_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scored customers numbered in export order: customer number compared as text."""
-    scored = scoring.persisted(score_customers_quantile(spark, tables_dir).select("customer_id"))
+    scored = scoring.persisted(quantile_scores(spark, tables_dir).scored.select("customer_id"))
     ranks = GlobalRanks(scored, {"id": []})
     return ranks.with_rank(scored, "id", "position").select("position", "customer_id")
 

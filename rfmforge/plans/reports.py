@@ -16,7 +16,7 @@ from ..operators.cleaning import with_reject_reason
 from ..session import shared_work_dir
 from ..sinks.versioned import write_run
 from ..sources.tables import raw_invoice_lines, read_table
-from .customers import customer_rfm_quantile, score_customers_ntile, score_customers_quantile
+from .customers import customer_rfm_quantile, quantile_scores, score_customers_ntile
 from .lines import clean_lines_quantile, lines_with_integer_ids
 
 log = logging.getLogger(__name__)
@@ -35,7 +35,7 @@ def rfm_cell_distribution(spark: SparkSession, tables_dir: str, profiles: tuple[
     parts = []
     for name in profiles:
         if name == "quantile":
-            scored = score_customers_quantile(spark, tables_dir).select(F.col("rfm_score").alias("rfm_cell"), F.col("monetary").alias("money"))
+            scored = quantile_scores(spark, tables_dir).scored.select(F.col("rfm_score").alias("rfm_cell"), F.col("monetary").alias("money"))
         else:
             scored = score_customers_ntile(spark, tables_dir).select("rfm_cell", F.col("monetary_value").alias("money"))
         sums = scored.groupBy("rfm_cell").agg(F.count("*").alias("customers"), F.sum("money").alias("revenue"))
@@ -53,7 +53,7 @@ def country_segment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = with_reject_reason(raw_invoice_lines(spark, tables_dir), "quantile").where("reason is null")
     total = line_total(quantity_decimal(F.col("quantity")), price_decimal(F.col("unit_price")))
     spent = kept.groupBy("country", integer_customer_id(F.col("customer_id")).alias("customer_id")).agg(F.sum(total).alias("spend"))
-    segments = score_customers_quantile(spark, tables_dir).select("customer_id", "segment")
+    segments = quantile_scores(spark, tables_dir).scored.select("customer_id", "segment")
     sums = spent.join(segments, "customer_id").groupBy("country", "segment").agg(F.count("*").alias("customers"), F.sum("spend").alias("spend"))
     country = Window.partitionBy("country")
     units = (F.col("spend") * UNITS).cast("decimal(38,0)")
@@ -96,7 +96,7 @@ def drop_reexported_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def net_revenue_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each segment's gross spend, refunds and what is left; a null segment holds returns of nobody scored."""
-    scored = score_customers_quantile(spark, tables_dir).select("customer_id", "segment", "monetary")
+    scored = quantile_scores(spark, tables_dir).scored.select("customer_id", "segment", "monetary")
     sales = clean_lines_quantile(spark, tables_dir).select("invoice_no", "customer_id").distinct()
     owners = sales.join(scored, "customer_id").groupBy("invoice_no").agg(F.min(F.struct("customer_id", "segment")).alias("owner"))
     returned = read_table(spark, tables_dir, "returned_goods").select("sale_invoice_no", "refund_cents")

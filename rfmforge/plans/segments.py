@@ -13,7 +13,7 @@ from ..functions.columns import integer_customer_id
 from ..operators import scoring, summary
 from ..operators.joins import join_small
 from ..sources.tables import read_table
-from .customers import score_customers_ntile, score_customers_quantile
+from .customers import quantile_scores, score_customers_ntile
 from .lines import clean_lines_ntile
 
 
@@ -24,7 +24,7 @@ def ntile_segment_report(spark: SparkSession, tables_dir: str, as_of: dt.date =
 
 def quantile_segment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Script-style segment report: counts, revenue, means and shares per segment."""
-    return summary.quantile_segment_report(score_customers_quantile(spark, tables_dir))
+    return summary.quantile_segment_report(quantile_scores(spark, tables_dir).scored)
 
 
 def segment_summary_ntile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def rank_segments_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_segments_share(spark: SparkSession, tables_dir: str, n: int = 2) -> DataFrame:
     """Combined share of the top ``n`` quantile segments (the Pareto finding)."""
-    return summary.top_segments_share(score_customers_quantile(spark, tables_dir), n)
+    return summary.top_segments_share(quantile_scores(spark, tables_dir).scored, n)
 
 
 def revenue_contribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def attach_segment_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     parts = []
     for name, scored in (
-        ("quantile", score_customers_quantile(spark, tables_dir)),
+        ("quantile", quantile_scores(spark, tables_dir).scored),
         ("ntile", score_customers_ntile(spark, tables_dir)),
     ):
         customers = scored.select(F.lit(name).alias("profile"), "customer_id", "segment")
@@ -78,7 +78,7 @@ def attach_segment_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def profile_segment_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers and quantile revenue by (quantile segment, ntile segment), matched on the normalised number."""
-    q = score_customers_quantile(spark, tables_dir).select(
+    q = quantile_scores(spark, tables_dir).scored.select(
         F.col("customer_id").alias("key"), F.col("segment").alias("quantile_segment"), "monetary"
     )
     n = score_customers_ntile(spark, tables_dir).select(

@@ -1,7 +1,7 @@
 """CSV exports of the segment summary and the scored customers.
 
-Both are written as a new committed run folder (see ``versioned``), so a
-rerun replaces what readers see in one step and never exposes a partial file.
+A rerun replaces what readers see once the new files are complete (see
+``versioned``).
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .versioned import data_files, write_run
+from .versioned import data_files, replace_output
 
 # Column headers of the exported segment summary, in file order.
 SUMMARY_HEADERS = (
@@ -69,19 +69,23 @@ def summary_lines(report: DataFrame) -> DataFrame:
 
 
 def write_segment_summary(report: DataFrame, out_dir: str) -> str:
-    """Write the summary as exactly one CSV file with header, in revenue order; return its path."""
+    """Make ``out_dir`` exactly one CSV file with header, in revenue order; return its path."""
     lines = summary_lines(report)
     # At most seven rows: one task writes them in order.
     ordered = lines.coalesce(1).sortWithinPartitions(F.desc("_revenue"), F.asc("Rule_Segment")).drop("_revenue")
-    run = write_run(ordered, out_dir, "csv", header="true")
-    return run
+    return write_csv(ordered, out_dir)
 
 
-def read_segment_summary(spark: SparkSession, run_dir: str) -> DataFrame:
+def write_csv(df: DataFrame, out_dir: str) -> str:
+    """Make ``out_dir`` the rows of ``df`` as CSV files with header; return its path."""
+    return replace_output(df.sparkSession, out_dir, lambda folder: df.write.option("header", "true").csv(folder))
+
+
+def read_segment_summary(spark: SparkSession, out_dir: str) -> DataFrame:
     """The written summary file read back as text, in file order, numbered from 1."""
-    files = data_files(spark, run_dir, ".csv")
+    files = data_files(spark, out_dir, ".csv")
     if len(files) != 1:
-        raise RuntimeError(f"expected one CSV file in {run_dir}, found {len(files)}")
+        raise RuntimeError(f"expected one CSV file in {out_dir}, found {len(files)}")
     text = spark.read.option("header", "true").option("inferSchema", "false").csv(files[0])
     order = Window.orderBy("_pos")
     numbered = text.withColumn("_pos", F.monotonically_increasing_id()).withColumn(
@@ -111,11 +115,6 @@ def customer_lines(scored: DataFrame, clusters: DataFrame) -> DataFrame:
     )
 
 
-def write_customers(lines: DataFrame, out_dir: str) -> str:
-    """Write the customer file (several part files allowed) with header; return the run folder."""
-    return write_run(lines, out_dir, "csv", header="true")
-
-
-def read_customers(spark: SparkSession, run_dir: str) -> DataFrame:
+def read_customers(spark: SparkSession, out_dir: str) -> DataFrame:
     """The written customer files read back with the export headers, typed."""
-    return spark.read.option("header", "true").schema(CUSTOMER_SCHEMA).csv(run_dir)
+    return spark.read.option("header", "true").schema(CUSTOMER_SCHEMA).csv(out_dir)

@@ -1,20 +1,23 @@
-"""Atomic replacement of job outputs without deleting earlier ones.
+"""Job outputs and side tables that no reader ever sees half-written.
 
-Each run writes into a new ``run=<id>`` folder under the output location.
-Spark's file committer makes the folder's files visible only when the job
-commits (it then writes ``_SUCCESS``).  Readers take the newest run folder
-that has ``_SUCCESS``, so a rerun after a stop replaces the output in one
-step and a half-written run is never seen.  Run ids sort by start time.
+``replace_output`` swaps a finished output into a fixed location, for files
+that people and other jobs read.  ``write_run`` adds a new ``run=<id>`` folder
+each time, for side tables whose reader is given the path.  Spark's file
+committer marks a finished run with ``_SUCCESS``; run ids sort by start time.
+Neither deletes anything.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 RUN_PREFIX = "run="
+# Marks a folder that replace_output put in place, and may therefore move aside.
+PUBLISHED = "_PUBLISHED"
 
 
 def new_run_id() -> str:
@@ -47,12 +50,6 @@ def committed_runs(spark: SparkSession, out_dir: str) -> list[str]:
     return [name for name in runs if exists(spark, f"{out_dir.rstrip('/')}/{name}/_SUCCESS")]
 
 
-def latest_run(spark: SparkSession, out_dir: str) -> str | None:
-    """Path of the newest committed run folder, or None."""
-    runs = committed_runs(spark, out_dir)
-    return f"{out_dir.rstrip('/')}/{runs[-1]}" if runs else None
-
-
 def write_run(df: DataFrame, out_dir: str, fmt: str = "parquet", partition_by: tuple[str, ...] = (), **options) -> str:
     """Write ``df`` as a new run folder of ``out_dir`` and return its path."""
     path = f"{out_dir.rstrip('/')}/{RUN_PREFIX}{new_run_id()}"
@@ -65,6 +62,42 @@ def write_run(df: DataFrame, out_dir: str, fmt: str = "parquet", partition_by: t
     return path
 
 
+def replace_output(spark: SparkSession, out_dir: str, write: Callable[[str], object]) -> str:
+    """Let ``write`` fill a new folder, then make that folder ``out_dir``; return ``out_dir``.
+
+    Readers see the earlier output until ``write`` has finished, however many
+    tables it writes.  The earlier output then moves to a hidden folder beside
+    ``out_dir`` and is kept.  Fails when ``out_dir`` holds files that did not
+    come from here.  Both moves are renames: on HDFS and local disks each is one
+    step, and a stop between them leaves no output until the next run.
+    """
+    fs, path, jvm = _fs(spark, out_dir)
+    new_path = jvm.org.apache.hadoop.fs.Path
+    target = fs.makeQualified(path)
+    run = new_run_id()
+    staged = new_path(target.getParent(), f".{target.getName()}-new-{run}")
+    write(staged.toString())
+    fs.create(new_path(staged, PUBLISHED)).close()
+    earlier = None
+    if fs.exists(target):
+        if len(fs.listStatus(target)) and not fs.exists(new_path(target, PUBLISHED)):
+            raise FileExistsError(f"{out_dir} holds files that no export wrote; the new output is in {staged.toString()}")
+        earlier = new_path(target.getParent(), f".{target.getName()}-replaced-{run}")
+        _rename(fs, target, earlier)
+    try:
+        _rename(fs, staged, target)
+    except Exception:
+        if earlier is not None:
+            _rename(fs, earlier, target)
+        raise
+    return target.toString()
+
+
+def _rename(fs, source, target) -> None:
+    if not fs.rename(source, target):
+        raise OSError(f"cannot rename {source.toString()} to {target.toString()}")
+
+
 def data_files(spark: SparkSession, run_dir: str, suffix: str) -> list[str]:
     """Data files of a run folder with the given suffix (hidden files skipped)."""
     return [

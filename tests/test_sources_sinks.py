@@ -9,8 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from rfmforge.operators import summary
+from rfmforge.plans import job
 from rfmforge.sinks import exports as sinks
+from rfmforge.sinks.versioned import replace_output
 from rfmforge.sources import exports, folders
+from rfmforge.sources.tables import to_transactions
+from rfmforge.streaming.exports_stream import INVOICE_LINE_SCHEMA
 
 FILES_SCHEMA = "file_path string, folder string, file_name string, modified_at timestamp, content binary"
 NOW = dt.datetime(2024, 1, 1)
@@ -97,3 +101,47 @@ def test_segment_summary_round_trip(spark, tmp_path):
     assert Decimal(str(back[0].total_revenue)) == Decimal("400.5")
     again = sinks.write_segment_summary(report, str(tmp_path / "summary"))
     assert sinks.read_segment_summary(spark, again).count() == 2
+
+
+# Made-up lines: ten customers with spends 1 to 10 on ten days, and one without a purchase time.
+LINES = [
+    (f"{500 + i}", f"{i}", "item", 1, dt.datetime(2011, 1, i, 9), float(i), str(i), "France", "a.csv", NOW) for i in range(1, 11)
+] + [("600", "1", "item", 1, None, 5.0, "99", "France", "a.csv", NOW)]
+
+
+def _transactions(spark, rows=LINES):
+    return to_transactions(spark.createDataFrame(rows, INVOICE_LINE_SCHEMA))
+
+
+def test_job_replaces_all_outputs_together(spark, tmp_path, caplog):
+    out = str(tmp_path / "job")
+    for _ in range(2):
+        job.export_segmentation(_transactions(spark), out)
+    assert spark.read.option("header", "true").csv(f"{out}/customers").count() == 10
+    assert [r.customer_id for r in spark.read.option("header", "true").csv(f"{out}/rejected").collect()] == ["99"]
+    assert "1 customers have no purchase time" in caplog.text
+    before = job.latest_summary(spark, out).collect()
+    assert sum(int(r.total_customers) for r in before) == 10
+
+    def stopped(folder):
+        sinks.write_csv(spark.range(3), f"{folder}/summary")
+        raise KeyboardInterrupt
+
+    with pytest.raises(KeyboardInterrupt):
+        replace_output(spark, out, stopped)
+    assert job.latest_summary(spark, out).collect() == before
+
+
+def test_outputs_leave_other_files_alone(spark, tmp_path):
+    (tmp_path / "notes").mkdir()
+    (tmp_path / "notes" / "mine.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        sinks.write_csv(spark.range(3), str(tmp_path / "notes"))
+    assert (tmp_path / "notes" / "mine.txt").read_text() == "keep"
+
+
+def test_ordinary_read_gives_the_last_run(spark, tmp_path):
+    out = str(tmp_path / "ids")
+    sinks.write_csv(spark.range(5), out)
+    sinks.write_csv(spark.range(3), out)
+    assert spark.read.option("header", "true").csv(out).count() == 3
