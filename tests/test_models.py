@@ -90,12 +90,9 @@ def test_pca_matches_numpy_eigen(spark):
     np.testing.assert_allclose(np.array([[r.pca1, r.pca2] for r in proj]), want, atol=1e-8)
 
 
-def test_driver_and_shuffle_reductions_agree(spark, monkeypatch):
+def test_fit_does_not_depend_on_partitioning(spark):
     df, _, _ = _points(spark, seed=21)
-    df = df.repartition(6).cache()
-    direct = kmeans.fit(df, FEATURES, ks=(3, 4), restarts=2, seed=7)
-    monkeypatch.setattr(kmeans, "DIRECT_PARTIALS_MAX_TASKS", 0)
-    shuffled = kmeans.fit(df, FEATURES, ks=(3, 4), restarts=2, seed=7)
+    one, many = (kmeans.fit(df.repartition(n).cache(), FEATURES, ks=(3, 4), restarts=2, seed=7) for n in (1, 6))
     for k in (3, 4):
-        np.testing.assert_allclose(np.array(direct[k].centroids), np.array(shuffled[k].centroids), rtol=1e-9, atol=1e-12)
-        assert direct[k].rounds == shuffled[k].rounds
+        np.testing.assert_allclose(np.array(one[k].centroids), np.array(many[k].centroids), rtol=1e-9, atol=1e-12)
+        assert one[k].rounds == many[k].rounds
