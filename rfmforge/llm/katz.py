@@ -1,22 +1,22 @@
 """Language-model scores from a Katz backoff model of the corpus.
 
-Counts of words, pairs and triples of words come from all training texts and
-are stored as tables, one per order.  Good-Turing discounting takes some mass
-from every seen count; each history's backoff weight hands exactly what is left
-to the next lower order, so that the probabilities after any history add up to
-one.  The unseen word is one more symbol, with the mass that discounting words
-leaves.
-
-An n-gram takes part above a share of all tokens (``min_share``).  At most
-1 / ``min_share`` n-grams of an order can do so, which bounds what each task
-holds in memory.  An n-gram can only reach the share if both shorter n-grams in
-it do, so each order counts only those, and rarer ones back off.  Single words
-below the share keep their exact counts, which reach the texts by a join.
+Every word and every pair of words in the training texts is counted, and the
+counts are stored as tables.  Good-Turing discounting takes some mass from each
+seen pair; each history's backoff weight hands exactly what is left to the words
+never seen after it, so that the probabilities after any history add up to one.
+The unseen word is one more word, with the mass that discounting words leaves.
+
+The vocabulary holds the words above a share of all tokens (``min_share``), at
+most 1 / ``min_share`` of them, so every task can keep its word probabilities and
+backoff weights in memory.  In pairs all other words share one number, and each
+takes its part of that number's probability by its own exact count.  Texts meet
+the stored counts of pairs and rarer words by a join.  Pairs above the share are
+in memory as well, which leaves the join without hot keys.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -28,82 +28,73 @@ from pyspark.sql import functions as F
 from .common import stored, text_slices, texts_of
 from .words import Words, mixed, split_words
 
-END = np.uint64(xxhash.xxh3_64_intdigest(b""))  # the token after each text; no word is empty
-BITS = 20  # of a word's number inside an n-gram's key
-MAX_ORDER = 3
-
-
-@dataclass
-class Order:
-    """N-grams of one order by ascending key: counts, log10 probabilities, log10 backoff weights as a history."""
-
-    keys: np.ndarray
-    counts: np.ndarray
-    probability: np.ndarray
-    backoff: np.ndarray = field(default_factory=lambda: np.zeros(0))
-
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """Place of each key, or -1."""
-        if not len(self.keys):
-            return np.full(len(keys), -1)
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[at] == keys, at, -1)
+BITS = 21  # of a word's number inside a pair's key
+WORD = np.uint64(1 << 63)  # set in the keys of words, not in those of pairs
+END = np.uint64(xxhash.xxh3_64_intdigest(b"")) | WORD  # the token after each text; no word is empty
+SLICE = 16 << 20
 
 
 @dataclass
 class KatzModel:
-    """``words`` are sorted hashes of the words above the share; word i has number i in the keys of ``orders``."""
+    """What tasks keep in memory.
+
+    Word i of ``words`` (sorted hashes) has number i; all others have number
+    ``len(words)``.  ``chance`` holds log10 probabilities by number.  After
+    history h, a pair seen r times has log10 probability ``log(discounted r) -
+    total[h]``, and unseen number w has ``backoff[h] + chance[w]``.
+    """
 
     words: np.ndarray
-    orders: list[Order]
+    counts: np.ndarray
     tokens: int
     vocabulary: int
-    slope: float
+    word_slope: float
     unseen: float
+    chance: np.ndarray
+    pairs: np.ndarray
+    pair_counts: np.ndarray
+    pair_slope: float
+    total: np.ndarray
+    backoff: np.ndarray
 
     def numbers(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(number or -1, hash, whether first) of every token: each text's lower-cased words and its end."""
-        hashes = word_hashes(words)
-        at = np.minimum(np.searchsorted(self.words, hashes), max(0, len(self.words) - 1))
-        number = np.where(self.words[at] == hashes, at, -1) if len(self.words) else np.full(len(hashes), -1)
-        end = np.searchsorted(self.words, END) if END in self.words else -1
-        tokens = np.insert(number[words.codes], words.starts[1:], end)
-        first = np.zeros(len(tokens), bool)
+        """(number, hash, whether first) of every token: each text's lower-cased words and its end."""
+        hashes = np.r_[word_hashes(words), END]
+        at, found = _places(self.words, hashes)
+        number = np.where(found, at, len(self.words))
+        codes = np.insert(words.codes, words.starts[1:], len(hashes) - 1)
+        first = np.zeros(len(codes), bool)
         first[(words.starts + np.arange(len(words.starts)))[:-1]] = True
-        return tokens, np.insert(hashes[words.codes], words.starts[1:], END), first
-
-    def climb(self, tokens: np.ndarray, first: np.ndarray):
-        """For each order above one: (keys, their tokens' places), and lastly each token's log10 probability.
-
-        A word without a number counts 0 at order one; its own probability is added by the caller.
-        """
-        at, found = tokens, []
-        score = np.where(at >= 0, self.orders[0].probability[np.maximum(at, 0)], 0.0) if len(self.words) else np.zeros(len(tokens))
-        for level in range(1, MAX_ORDER):
-            before = np.r_[-1, at[:-1]]
-            before[first] = -1
-            where = np.flatnonzero((before >= 0) & (at >= 0))
-            keys = self.orders[level - 1].keys[before[where]] << BITS | tokens[where]
-            found.append(keys)
-            if level >= len(self.orders):
-                break
-            higher, lower = self.orders[level], self.orders[level - 1]
-            at = np.full(len(tokens), -1)
-            at[where] = higher.find(keys)
-            score = score + np.where(before >= 0, np.r_[lower.backoff, 0.0][before], 0.0)
-            score[at >= 0] = higher.probability[at[at >= 0]]
-        return found, score
+        return number[codes], hashes[codes], first
+
+    def after(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Log10 probability of each pair's second number after its first, by the pair's count."""
+        history, number = pairs >> BITS, pairs & ((1 << BITS) - 1)
+        seen = np.log10(discounted(np.maximum(counts, 1), self.pair_slope)) - self.total[history]
+        return np.where(counts > 0, seen, self.backoff[history] + self.chance[number])
+
+    def base(self, counts: np.ndarray) -> np.ndarray:
+        """Log10 probability of words by their counts when half a use is added to each."""
+        return np.log10((counts + 0.5) / (self.tokens + 0.5 * (self.vocabulary + 1)))
+
+
+def _places(ordered: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each key in an ascending array, and whether it is there."""
+    if not len(ordered):
+        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+    at = np.minimum(np.searchsorted(ordered, keys), len(ordered) - 1)
+    return at, ordered[at] == keys
 
 
 def word_hashes(words: Words) -> np.ndarray:
-    """A 64-bit hash per distinct word, A-Z lower-cased."""
+    """The key of each distinct word, A-Z lower-cased."""
     values = pc.ascii_lower(words.distinct).cast(pa.binary()).to_pylist()
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values)) | WORD
 
 
-def discount(counts, slope: float):
-    """Good-Turing discount of a count r where n(r) falls as r to the power ``slope``: (r + 1) n(r + 1) / (r n(r))."""
-    return (1 + 1 / counts) ** (slope + 1)
+def discounted(counts, slope: float):
+    """Good-Turing count (r + 1) n(r + 1) / n(r) of a count r, where n(r) falls as r to the power ``slope``."""
+    return counts * (1 + 1 / counts) ** (slope + 1)
 
 
 def count_slope(counts: DataFrame) -> float:
@@ -120,106 +111,123 @@ def _summed(rows: DataFrame, label: str) -> DataFrame:
     return stored(rows.groupBy("key").agg(F.sum("n").alias("n")), label)
 
 
+def _frequent(table: DataFrame, least: float, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and counts of at least ``least``, by ascending key; at most all tokens over ``least`` rows."""
+    rows = table.where(F.col("n") >= least).toArrow()
+    keys, counts = (rows.column(c).to_numpy().astype(np.int64) for c in ("key", "n"))
+    order = np.argsort(keys.view(kind))
+    return keys[order].view(kind), counts[order]
+
+
 def _counted_words(batches):
-    for batch in text_slices(batches, "text", 16 << 20):
+    for batch in text_slices(batches, "text", SLICE):
         words = split_words(texts_of(batch))
         keys = np.r_[word_hashes(words), END].view(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.r_[np.bincount(words.codes, minlength=len(keys) - 1), batch.num_rows])], ["key", "n"])
+        n = np.r_[np.bincount(words.codes, minlength=len(keys) - 1), batch.num_rows]
+        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["key", "n"])
+
+
+def _pairs(number: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(places of all tokens but first ones, key of each with the token before it)."""
+    at = np.flatnonzero(~first)
+    return at, number[at - 1] << BITS | number[at]
 
 
 def fit_katz(docs: DataFrame, min_share: float = 1e-6) -> tuple[KatzModel, DataFrame]:
-    """A model of all texts in ``docs``, and the table (key, n) of every word's count."""
-    if min_share < 2.0**-BITS:
-        raise ValueError(f"min_share must be at least 2^-{BITS}")
+    """A model of all texts in ``docs``, and the table (key, n) of the counts that it doesn't hold in memory."""
+    if min_share < 2.0 ** (1 - BITS):
+        raise ValueError(f"min_share must be at least 2^-{BITS - 1}")
     texts = docs.select("text")
     words = _summed(texts.mapInArrow(_counted_words, "key long, n long"), "words")
-    slope = count_slope(words)
-    total = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.sum(F.col("n") * F.pow(1 + 1 / F.col("n"), F.lit(slope + 1)))).first()
-    tokens, least = total[0], max(1.0, min_share * total[0])
-    keys, counts = _kept(words, least)
-    order = np.argsort(keys.view(np.uint64))
-    known, counts = keys[order].view(np.uint64), counts[order]
-    unseen = 1 - (total[2] or 0.0) / max(1, tokens)
-    first = Order(np.arange(len(known)), counts, np.log10(discount(counts, slope) * counts / max(1, tokens)), np.zeros(len(known)))
-    model = KatzModel(known, [first], tokens, total[1], slope, unseen)
-    while len(model.orders) < MAX_ORDER:
-
-        def count(batches, model=model):
-            for batch in text_slices(batches, "text", 16 << 20):
-                number, _, start = model.numbers(split_words(texts_of(batch)))
-                found, n = np.unique(model.climb(number, start)[0][-1], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["key", "n"])
-
-        table = _summed(texts.mapInArrow(count, "key long, n long"), f"ngrams-{len(model.orders) + 1}")
-        model.orders.append(_order(model, *_kept(table, least), count_slope(table)))
-    return model, words
-
-
-def _kept(table: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and counts of at least ``least``, by ascending key; at most all tokens over ``least`` rows."""
-    rows = table.where(F.col("n") >= least).toArrow()
-    keys, counts = (rows.column(c).to_numpy().astype(np.int64) for c in ("key", "n"))
-    order = np.argsort(keys)
-    return keys[order], counts[order]
-
-
-def _order(model: KatzModel, keys: np.ndarray, counts: np.ndarray, slope: float) -> Order:
-    """Probabilities of the next order, setting the backoff weights of the last one so that all adds up to one."""
-    lower = model.orders[-1]
-    history = lower.find(keys >> BITS)
-    shorter = lower.find(keys & ((1 << BITS * len(model.orders)) - 1))
-    share = discount(counts, slope) * counts / lower.counts[history]
-    taken = np.bincount(history, share, len(lower.keys))
-    below = np.bincount(history, 10.0 ** lower.probability[shorter], len(lower.keys))
-    lower.backoff = np.log10(np.maximum(1 - taken, 1e-12) / np.maximum(1 - below, 1e-12))
-    return Order(keys, counts, np.log10(share), np.zeros(len(keys)))
-
-
-def score_texts(docs: DataFrame, model: KatzModel, words: DataFrame, key: str = "doc_id") -> DataFrame:
+    word_slope = count_slope(words)
+    kept = F.sum(discounted(F.col("n"), word_slope))
+    tokens, vocabulary, kept = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(kept, F.lit(0.0))).first()
+    least = max(1.0, min_share * tokens)
+    known, counts = _frequent(words, least, np.uint64)
+    share = discounted(counts, word_slope) / max(1, tokens)
+    unseen = 1 - kept / max(1, tokens)
+    chance = np.log10(np.r_[share, max(unseen, 1 - share.sum())])
+    none, flat = np.zeros(0, np.int64), np.zeros(len(chance))
+    model = KatzModel(known, counts, tokens, vocabulary, word_slope, unseen, chance, none, none, -2.0, flat, flat)
+
+    def counted_pairs(batches):
+        for batch in text_slices(batches, "text", SLICE):
+            number, _, first = model.numbers(split_words(texts_of(batch)))
+            keys, n = np.unique(_pairs(number, first)[1], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["key", "n"])
+
+    pairs = _summed(texts.mapInArrow(counted_pairs, "key long, n long"), "pairs")
+    slope = count_slope(pairs)
+
+    def followed(batches):
+        for batch in batches:
+            key, n = (c.to_numpy() for c in batch.columns)
+            columns = [key >> BITS, n, discounted(n, slope), 10 ** chance[key & ((1 << BITS) - 1)]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["history", "n", "taken", "below"])
+
+    histories = pairs.mapInArrow(followed, "history long, n long, taken double, below double")
+    rows = histories.groupBy("history").agg(F.sum("n").alias("n"), F.sum("taken").alias("taken"), F.sum("below").alias("below")).toArrow()
+    history, n, taken, below = (rows.column(c).to_numpy() for c in ("history", "n", "taken", "below"))
+    # A history that every number follows has no unseen one to leave mass to.
+    full = below > 1 - 1e-9
+    model.total, model.backoff = flat.copy(), flat.copy()
+    model.total[history] = np.log10(np.where(full, taken, n))
+    model.backoff[history] = np.log10(np.where(full, 1, (1 - taken / n) / np.where(full, 1, 1 - below)))
+    model.pair_slope = slope
+    model.pairs, model.pair_counts = _frequent(pairs, least, np.int64)
+    return model, words.unionByName(pairs).where(F.col("n") < least)
+
+
+def score_texts(docs: DataFrame, model: KatzModel, counts: DataFrame, key: str = "doc_id") -> DataFrame:
     """Per row of ``docs``: n_tokens, n_known, base_score (add-half word model) and score (Katz), in log10.
 
     A text's tokens are its words and one end; null texts have the end alone.
-    Tokens without a number in the model meet their counts by a join on the word.
     """
     kind = docs.schema[key].dataType.simpleString()
-    names = ["row", key, "word", "uses", "n_tokens", "n_known", "base_score", "score"]
-    scale = model.tokens + 0.5 * (model.vocabulary + 1)
-
-    def run(batches):
-        base = np.log10((model.orders[0].counts + 0.5) / scale)
-        for batch in text_slices(batches, "text", 16 << 20):
-            split = split_words(texts_of(batch))
-            number, hashes, first = model.numbers(split)
-            begin = np.flatnonzero(first)
-            _, score = model.climb(number, first)
-            known = number >= 0
-            own = np.where(known, base[np.maximum(number, 0)], 0.0) if len(base) else np.zeros(len(number))
+    own = f"id {kind}, n_tokens long, n_known long, base_score double, score double"
+    names = ["id", "n_tokens", "n_known", "base_score", "score"]
+    other = len(model.words)
+
+    def asked(batches):
+        """One line per text with what memory answers, and one per token or pair whose count is in the table."""
+        word_base = np.r_[model.base(model.counts), 0.0]
+        for batch in text_slices(batches, "text", SLICE):
+            number, hashes, first = model.numbers(split_words(texts_of(batch)))
+            begin, text = np.flatnonzero(first), np.cumsum(first) - 1
+            at, pairs = _pairs(number, first)
+            place, held = _places(model.pairs, pairs)
+            score = np.where(first, model.chance[number], 0.0)
+            score[at[held]] = model.after(pairs[held], model.pair_counts[place[held]])
+            sums = [np.add.reduceat(v, begin) for v in ((number < other).astype(np.int64), word_base[number], score)]
             row = batch.column("row").to_numpy()
-            # The text's own line has a key that meets no word, and no uses.
-            lines = [batch.column("row"), batch.column(key), pa.array(mixed(row.view(np.uint64)).view(np.int64)), pa.array(np.zeros(len(row), np.int64))]
-            lines += [pa.array(np.diff(np.r_[begin, len(number)]))] + [pa.array(np.add.reduceat(v, begin)) for v in (known.astype(np.int64), own, score)]
-            yield pa.RecordBatch.from_arrays(lines, names)
-            rare = np.flatnonzero(~known)
-            text = np.cumsum(first)[rare] - 1
-            order = np.lexsort((hashes[rare], text))
-            text, word = text[order], hashes[rare][order]
-            new = np.flatnonzero(np.r_[True, (text[1:] != text[:-1]) | (word[1:] != word[:-1])]) if len(word) else np.zeros(0, np.int64)
-            rest = [pa.nulls(len(new), batch.column(key).type), pa.array(word[new].view(np.int64)), pa.array(np.diff(np.r_[new, len(word)]))]
-            yield pa.RecordBatch.from_arrays([pa.array(row[text[new]]), *rest, *[pa.nulls(len(new), t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64())]], names)
-
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), key, "text")
-    rows = rows.mapInArrow(run, f"row long, `{key}` {kind}, word long, uses long, n_tokens long, n_known long, base_score double, score double")
-    met = rows.join(words, rows["word"] == words["key"], "left")
-    uses, n = F.col("uses"), F.coalesce("n", F.lit(0))
-    seen = F.when(F.col("n").isNotNull(), F.log10(F.pow(1 + 1 / F.col("n"), F.lit(model.slope + 1)) * F.col("n") / max(1, model.tokens)))
-    added = {
-        "n_tokens": F.lit(0),
-        "n_known": F.when(F.col("n").isNotNull(), uses).otherwise(0),
-        "base_score": uses * F.log10((n + 0.5) / scale),
-        "score": uses * F.coalesce(seen, F.lit(float(np.log10(max(model.unseen, 1e-300))))),
-    }
-    sums = [F.sum(F.coalesce(F.col(name), F.lit(0)) + F.when(uses > 0, value).otherwise(0)).alias(name) for name, value in added.items()]
-    return met.groupBy("row").agg(F.max(key).alias(key), *sums).drop("row")
+            lines = pa.StructArray.from_arrays([batch.column(key), *map(pa.array, (np.diff(np.r_[begin, len(number)]), *sums))], names)
+            spread = mixed(row.view(np.uint64)).view(np.int64)
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(spread), lines], ["row", "asked", "own"])
+            rare = np.flatnonzero(number == other)
+            wanted = np.r_[pairs[~held], hashes[rare].view(np.int64)]
+            order = np.argsort(wanted)
+            rows = row[text[np.r_[at[~held], rare][order]]]
+            yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(wanted[order]), pa.nulls(len(rows), lines.type)], ["row", "asked", "own"])
+
+    def answered(batches):
+        for batch in batches:
+            lines = batch.column("own")
+            text = lines.is_valid()
+            yield pa.RecordBatch.from_arrays([batch.column("row").filter(text), *lines.filter(text).flatten()], ["row", *names])
+            row, wanted, n = (c.to_numpy(zero_copy_only=False) for c in batch.filter(pc.invert(text)).select(["row", "asked", "n"]).columns)
+            word, known = wanted < 0, n > 0
+            base, score = np.zeros(len(row)), np.zeros(len(row))
+            base[word] = model.base(n[word])
+            share = np.where(known, discounted(np.maximum(n, 1), model.word_slope) / max(1, model.tokens), model.unseen)
+            score[word] = np.log10(share[word]) - model.chance[other]
+            score[~word] = model.after(wanted[~word], n[~word])
+            columns = [np.zeros(len(row), np.int64), (word & known).astype(np.int64), base, score]
+            yield pa.RecordBatch.from_arrays([pa.array(row), pa.nulls(len(row), lines.type.field("id").type), *map(pa.array, columns)], ["row", *names])
+
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), key, "text").mapInArrow(asked, f"row long, asked long, own struct<{own.replace(' ', ':').replace(',:', ',')}>")
+    met = rows.join(counts, rows["asked"] == counts["key"], "left").select("row", "asked", F.coalesce("n", F.lit(0)).alias("n"), "own")
+    sums = [F.sum(name).alias(name) for name in names[1:]]
+    return met.mapInArrow(answered, f"row long, {own}").groupBy("row").agg(F.max("id").alias(key), *sums).drop("row")
 
 
 def in_training(key: str = "doc_id", folds: int = 5, held_out: int = 1) -> Column:

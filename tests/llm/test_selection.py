@@ -7,6 +7,7 @@ import math
 import uuid
 import zlib
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -60,25 +61,50 @@ def test_poisson_steps(rate):
     assert (1 - steps).sum() == pytest.approx(rate, rel=1e-6)  # the mean is the sum of the tails
 
 
-def test_scores_and_normalisation(spark):
+@pytest.mark.parametrize("min_share", [1e-6, 0.003])
+def test_scores_match_a_plain_katz_model(spark, min_share):
     docs = frame(spark)
-    model, words = katz.fit_katz(docs.where(katz.in_training()))
-    got = {r["doc_id"]: r for r in katz.score_texts(docs, model, words).collect()}
-    tokens = {i: [w.lower() if w.isascii() else w for w in (t or "").replace("\x0b", " ").encode().decode().split(" ")] for i, t, *_ in documents() if i < 12}
-    trained = Counter()
-    for i, text, *_ in documents():
-        if zlib.crc32(str(i).encode()) % 5 != 1:
-            trained.update([*(text or "").encode().lower().split(), b""])
-    total, distinct = sum(trained.values()), len(trained)
+    model, counts = katz.fit_katz(docs.where(katz.in_training()), min_share)
+    got = {r["doc_id"]: r for r in katz.score_texts(docs, model, counts).collect()}
+    tokens = {i: [*(t or "").encode().lower().split(), b""] for i, t, *_ in documents()}
+    training = [own for i, own in tokens.items() if zlib.crc32(str(i).encode()) % 5 != 1]
+    words = Counter(w for own in training for w in own)
+    total, distinct = sum(words.values()), len(words)
+    known = {w for w, n in words.items() if n >= min_share * total}
+    assert (len(known) < distinct) == (min_share > 1e-6)
+
+    def short(own):
+        return [w if w in known else None for w in own]
+
+    def kept(n, slope):
+        return n * (1 + 1 / n) ** (slope + 1)
+
+    single = {w: kept(n, model.word_slope) / total for w, n in words.items()}
+    chance = {w: single[w] for w in known} | {None: 1 - sum(single[w] for w in known)}
+    pairs = Counter(pair for own in training for pair in pairwise(short(own)))
+    following: dict = {}
+    for (before, w), n in pairs.items():
+        following.setdefault(before, {})[w] = n
+
+    def after(before, w):
+        seen = following.get(before)
+        if not seen:
+            return chance[w]
+        if w in seen:
+            # Where every word follows, none is left to take the discounted mass.
+            return kept(seen[w], model.pair_slope) / sum(n if len(seen) < len(chance) else kept(n, model.pair_slope) for n in seen.values())
+        left = 1 - sum(kept(n, model.pair_slope) for n in seen.values()) / sum(seen.values())
+        return left * chance[w] / (1 - sum(chance[x] for x in seen))
+
+    for before in list(following)[:20]:
+        assert sum(after(before, w) for w in chance) == pytest.approx(1)
     for i, own in tokens.items():
-        want = sum(math.log10((trained[w.encode()] + 0.5) / (total + 0.5 * (distinct + 1))) for w in [*own, ""])
-        assert got[i]["base_score"] == pytest.approx(want) and got[i]["n_tokens"] == len(own) + 1
-    # After any pair of words, the probabilities of all words and of the unseen one add up to one.
-    for key in model.orders[1].keys[:5].tolist():
-        n = len(model.words)
-        history = np.array([[key >> katz.BITS, key & (1 << katz.BITS) - 1, w] for w in [*range(n), -1]]).ravel()
-        after = model.climb(history, np.tile([True, False, False], n + 1))[1].reshape(-1, 3)[:, 2]
-        assert (10 ** after[:-1]).sum() + model.unseen * 10 ** after[-1] == pytest.approx(1)
+        line = short(own)
+        score = math.log10(chance[line[0]]) + sum(math.log10(after(*pair)) for pair in pairwise(line))
+        score += sum(math.log10(single.get(w, 1 - sum(single.values())) / chance[None]) for w in own if w not in known)
+        base = sum(math.log10((words[w] + 0.5) / (total + 0.5 * (distinct + 1))) for w in own)
+        assert (got[i]["n_tokens"], got[i]["n_known"]) == (len(own), sum(w in words for w in own))
+        assert (got[i]["score"], got[i]["base_score"]) == (pytest.approx(score), pytest.approx(base))
 
 
 def test_neighbours_match_all_pairs(spark):
