@@ -118,12 +118,19 @@ def _frequent(table: DataFrame, least: float, kind: type) -> tuple[np.ndarray, n
     return keys[order].view(kind), counts[order]
 
 
+def _in_parts(names: list[str], *columns, rows: int = 50_000):
+    """Batches of at most ``rows`` rows, so that what passes between Python and Spark stays small."""
+    for start in range(0, len(columns[0]), rows):
+        part = [c[start : start + rows] for c in columns]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in part], names)
+
+
 def _counted_words(batches):
     for batch in text_slices(batches, "text"):
         words = split_words(texts_of(batch))
         keys = np.r_[word_hashes(words), END].view(np.int64)
         n = np.r_[np.bincount(words.codes, minlength=len(keys) - 1), batch.num_rows]
-        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["key", "n"])
+        yield from _in_parts(["key", "n"], keys, n)
 
 
 def _pairs(number: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -152,8 +159,7 @@ def fit_katz(docs: DataFrame, min_share: float = 1e-6) -> tuple[KatzModel, DataF
     def counted_pairs(batches):
         for batch in text_slices(batches, "text"):
             number, _, first = model.numbers(split_words(texts_of(batch)))
-            keys, n = np.unique(_pairs(number, first)[1], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["key", "n"])
+            yield from _in_parts(["key", "n"], *np.unique(_pairs(number, first)[1], return_counts=True))
 
     pairs = _summed(texts.mapInArrow(counted_pairs, "key long, n long"), "pairs")
     slope = count_slope(pairs)
@@ -206,7 +212,8 @@ def score_texts(docs: DataFrame, model: KatzModel, counts: DataFrame, key: str =
             wanted = np.r_[pairs[~held], hashes[rare].view(np.int64)]
             order = np.argsort(wanted)
             rows = row[text[np.r_[at[~held], rare][order]]]
-            yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(wanted[order]), pa.nulls(len(rows), lines.type)], ["row", "asked", "own"])
+            for part in _in_parts(["row", "asked"], rows, wanted[order]):
+                yield part.append_column("own", pa.nulls(part.num_rows, lines.type))
 
     def answered(batches):
         for batch in batches:
