@@ -52,6 +52,14 @@ def test_approximate_tiles_stay_close(spark, small):
         assert (near[score].value_counts() - len(near) / 5).abs().max() <= 0.02 * len(near) + 2
 
 
+def test_approximate_edges_split_customers_evenly(spark, small, scored):
+    edges = approximate.approximate_score_edges(spark, small).collect()
+    assert sorted((r["metric"], r["j"]) for r in edges) == [(m, j) for m in ("monetary", "recency") for j in range(1, 5)]
+    for row in edges:
+        values = scored[row["metric"]].astype(float)
+        assert (values < row["edge"]).mean() - 0.01 <= row["j"] / 5 <= (values <= row["edge"]).mean() + 0.01
+
+
 def test_cluster_reports_cover_all_customers(spark, small, scored):
     cross = clusters.cluster_segment_crosstab(spark, small).toPandas()
     by_segment = cross.groupby("segment")[["customers", "revenue"]].sum()
