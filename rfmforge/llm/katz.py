@@ -6,12 +6,12 @@ seen pair; each history's backoff weight hands exactly what is left to the words
 never seen after it, so that the probabilities after any history add up to one.
 The unseen word is one more word, with the mass that discounting words leaves.
 
-The vocabulary holds the words above a share of all tokens (``min_share``), at
-most 1 / ``min_share`` of them, so every task can keep its word probabilities and
-backoff weights in memory.  In pairs all other words share one number, and each
-takes its part of that number's probability by its own exact count.  Texts meet
-the stored counts of pairs and rarer words by a join.  Pairs above the share are
-in memory as well, which leaves the join without hot keys.
+A text's score is a sum that can be looked up in parts: the log probability of
+each word, the backoff weight of each history, and for each pair seen in training
+its gain over backing off.  Words above a share of all tokens (``min_share``), at
+most 1 / ``min_share`` of them, and pairs above it are in every task's memory.
+All others are looked up by a join, which so has no hot keys.  ``min_share``
+decides only where a count is kept, never the score.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from .words import Words, mixed, split_words
 
 BITS = 21  # of a word's number inside a pair's key
 WORD = np.uint64(1 << 63)  # set in the keys of words, not in those of pairs
+HASHED = 1 << 62  # set in the keys of pairs with a word that has no number
 END = np.uint64(xxhash.xxh3_64_intdigest(b"")) | WORD  # the token after each text; no word is empty
 
 
@@ -38,9 +39,8 @@ class KatzModel:
     """What tasks keep in memory.
 
     Word i of ``words`` (sorted hashes) has number i; all others have number
-    ``len(words)``.  ``chance`` holds log10 probabilities by number.  After
-    history h, a pair seen r times has log10 probability ``log(discounted r) -
-    total[h]``, and unseen number w has ``backoff[h] + chance[w]``.
+    ``len(words)``.  ``chance`` (of the word) and ``backoff`` (after it) are in
+    log10 by number, and 0 for the last, whose words are looked up.
     """
 
     words: np.ndarray
@@ -50,11 +50,10 @@ class KatzModel:
     word_slope: float
     unseen: float
     chance: np.ndarray
+    backoff: np.ndarray
     pairs: np.ndarray
     pair_counts: np.ndarray
     pair_slope: float
-    total: np.ndarray
-    backoff: np.ndarray
 
     def numbers(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(number, hash, whether first) of every token: each text's lower-cased words and its end."""
@@ -66,11 +65,27 @@ class KatzModel:
         first[(words.starts + np.arange(len(words.starts)))[:-1]] = True
         return number[codes], hashes[codes], first
 
-    def after(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Log10 probability of each pair's second number after its first, by the pair's count."""
-        history, number = pairs >> BITS, pairs & ((1 << BITS) - 1)
-        seen = np.log10(discounted(np.maximum(counts, 1), self.pair_slope)) - self.total[history]
-        return np.where(counts > 0, seen, self.backoff[history] + self.chance[number])
+    def pairs_of(self, number: np.ndarray, hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(places of all tokens but first ones, and ``left`` and ``right`` of each with the token before it).
+
+        Two numbers share ``left``, and ``right`` is 0.  A history without a number
+        puts its hash in ``left``; a word without one puts its hash in ``right``.
+        """
+        at = np.flatnonzero(~first)
+        history, word = number[at - 1], number[at]
+        rare_history, rare_word = history == len(self.words), word == len(self.words)
+        left = np.where(rare_history, hashes[at - 1].view(np.int64), history << BITS | np.where(rare_word, 0, word))
+        return at, left, np.where(rare_word, hashes[at].view(np.int64), np.where(rare_history, word, 0))
+
+    def word_chance(self, counts: np.ndarray) -> np.ndarray:
+        """Log10 probability of words by their counts; 0 is the unseen word."""
+        share = discounted(np.maximum(counts, 1), self.word_slope) / max(1, self.tokens)
+        return np.log10(np.where(counts > 0, share, self.unseen))
+
+    def gain(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """What seen pairs of two numbers add, in log10, to backing off."""
+        history, word = pairs >> BITS, pairs & ((1 << BITS) - 1)
+        return np.log10(discounted(counts, self.pair_slope) / self.counts[history]) - self.backoff[history] - self.chance[word]
 
     def base(self, counts: np.ndarray) -> np.ndarray:
         """Log10 probability of words by their counts when half a use is added to each."""
@@ -106,13 +121,15 @@ def count_slope(counts: DataFrame) -> float:
     return float(min(-1.1, np.polyfit(x, y, 1, w=np.sqrt([b["many"] for b in bins]))[0]))
 
 
-def _summed(rows: DataFrame, label: str) -> DataFrame:
-    return stored(rows.groupBy("key").agg(F.sum("n").alias("n")), label)
+def pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """One key per pair: ``left`` for two numbers, else a 62-bit hash of both sides."""
+    both = mixed(mixed(left.view(np.uint64)) + right.view(np.uint64)).view(np.int64)
+    return np.where((left >= 0) & (right == 0), left, both & (HASHED - 1) | HASHED)
 
 
-def _frequent(table: DataFrame, least: float, kind: type) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and counts of at least ``least``, by ascending key; at most all tokens over ``least`` rows."""
-    rows = table.where(F.col("n") >= least).toArrow()
+def _in_memory(table: DataFrame, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and counts of a small table, by ascending key."""
+    rows = table.select("key", "n").toArrow()
     keys, counts = (rows.column(c).to_numpy().astype(np.int64) for c in ("key", "n"))
     order = np.argsort(keys.view(kind))
     return keys[order].view(kind), counts[order]
@@ -133,54 +150,77 @@ def _counted_words(batches):
         yield from _in_parts(["key", "n"], keys, n)
 
 
-def _pairs(number: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(places of all tokens but first ones, key of each with the token before it)."""
-    at = np.flatnonzero(~first)
-    return at, number[at - 1] << BITS | number[at]
-
-
 def fit_katz(docs: DataFrame, min_share: float = 1e-6) -> tuple[KatzModel, DataFrame]:
-    """A model of all texts in ``docs``, and the table (key, n) of the counts that it doesn't hold in memory."""
+    """A model of all texts in ``docs``, and the table of what it doesn't hold in memory.
+
+    The table has (key, n, plus): rarer words with their backoff weight, and
+    rarer pairs with their gain, or 0 where the model can work it out.
+    """
     if min_share < 2.0 ** (1 - BITS):
         raise ValueError(f"min_share must be at least 2^-{BITS - 1}")
     texts = docs.select("text")
-    words = _summed(texts.mapInArrow(_counted_words, "key long, n long"), "words")
+    words = stored(texts.mapInArrow(_counted_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "words")
     word_slope = count_slope(words)
     kept = F.sum(discounted(F.col("n"), word_slope))
     tokens, vocabulary, kept = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(kept, F.lit(0.0))).first()
     least = max(1.0, min_share * tokens)
-    known, counts = _frequent(words, least, np.uint64)
-    share = discounted(counts, word_slope) / max(1, tokens)
-    unseen = 1 - kept / max(1, tokens)
-    chance = np.log10(np.r_[share, max(unseen, 1 - share.sum())])
-    none, flat = np.zeros(0, np.int64), np.zeros(len(chance))
-    model = KatzModel(known, counts, tokens, vocabulary, word_slope, unseen, chance, none, none, -2.0, flat, flat)
+    # The end is never a history, so it has no weight to look up.
+    numbered = (F.col("n") >= least) | (F.col("key") == int(END.view(np.int64)))
+    known, counts = _in_memory(words.where(numbered), np.uint64)
+    none, flat = np.zeros(0, np.int64), np.zeros(len(known) + 1)
+    model = KatzModel(known, counts, tokens, vocabulary, word_slope, 1 - kept / max(1, tokens), flat, flat, none, none, -2.0)
+    model.chance = np.r_[model.word_chance(counts), 0.0]
 
     def counted_pairs(batches):
         for batch in text_slices(batches, "text"):
-            number, _, first = model.numbers(split_words(texts_of(batch)))
-            yield from _in_parts(["key", "n"], *np.unique(_pairs(number, first)[1], return_counts=True))
+            _, left, right = model.pairs_of(*model.numbers(split_words(texts_of(batch))))
+            _, at, n = np.unique(pair_keys(left, right), return_index=True, return_counts=True)
+            yield from _in_parts(["left", "right", "n"], left[at], right[at], n)
 
-    pairs = _summed(texts.mapInArrow(counted_pairs, "key long, n long"), "pairs")
+    sides = "left long, right long, n long"
+    pairs = stored(texts.mapInArrow(counted_pairs, sides).groupBy("left", "right").agg(F.sum("n").alias("n")), "pairs")
     slope = count_slope(pairs)
+    rare = words.where(~numbered).select(F.col("key").alias("right"), F.col("n").alias("uses"))
+    rare_words = stored(pairs.where("right < 0").join(rare, "right").select("left", "right", "n", "uses"), "rare-words")
+    counted = pairs.where("right >= 0").withColumn("uses", F.lit(0).cast("long")).unionByName(rare_words)
+    chance = model.chance
+
+    def chances(left, right, uses):
+        """Log10 probability of each pair's second word, by its number or its uses."""
+        number = np.where(right < 0, len(chance) - 1, np.where(left < 0, right, left & ((1 << BITS) - 1)))
+        return np.where(right < 0, np.log10(discounted(np.maximum(uses, 1), word_slope) / max(1, tokens)), chance[number])
 
     def followed(batches):
         for batch in batches:
-            key, n = (c.to_numpy() for c in batch.columns)
-            columns = [key >> BITS, n, discounted(n, slope), 10 ** chance[key & ((1 << BITS) - 1)]]
+            left, right, n, uses = (c.to_numpy() for c in batch.columns)
+            columns = [np.where(left < 0, left, left >> BITS), n, discounted(n, slope), 10 ** chances(left, right, uses)]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["history", "n", "taken", "below"])
 
-    histories = pairs.mapInArrow(followed, "history long, n long, taken double, below double")
-    rows = histories.groupBy("history").agg(F.sum("n").alias("n"), F.sum("taken").alias("taken"), F.sum("below").alias("below")).toArrow()
-    history, n, taken, below = (rows.column(c).to_numpy() for c in ("history", "n", "taken", "below"))
-    # A history that every number follows has no unseen one to leave mass to.
-    full = below > 1 - 1e-9
-    model.total, model.backoff = flat.copy(), flat.copy()
-    model.total[history] = np.log10(np.where(full, taken, n))
-    model.backoff[history] = np.log10(np.where(full, 1, (1 - taken / n) / np.where(full, 1, 1 - below)))
-    model.pair_slope = slope
-    model.pairs, model.pair_counts = _frequent(pairs, least, np.int64)
-    return model, words.unionByName(pairs).where(F.col("n") < least)
+    sums = counted.mapInArrow(followed, "history long, n long, taken double, below double").groupBy("history").agg(*[F.sum(c).alias(c) for c in ("n", "taken", "below")])
+    # At least the unseen word never follows; the bound only keeps rounding from passing it.
+    weight = F.log10((1 - F.col("taken") / F.col("n")) / F.greatest(1 - F.col("below"), F.lit(float(model.unseen))))
+    histories = stored(sums.select("history", "n", weight.alias("backoff")), "histories")
+    weights = histories.where("history >= 0").select("history", "backoff").toArrow()
+    backoff = flat.copy()
+    backoff[weights.column("history").to_numpy()] = weights.column("backoff").to_numpy()
+    model.backoff, model.pair_slope = backoff, slope
+    numbers = pairs.where("left >= 0 and right = 0").select(F.col("left").alias("key"), "n")
+    model.pairs, model.pair_counts = _in_memory(numbers.where(F.col("n") >= least), np.int64)
+
+    def gains(batches):
+        for batch in batches:
+            left, right, n, uses, times, weight = (c.to_numpy() for c in batch.columns)
+            history = np.where(left < 0, 0, left >> BITS)
+            times, weight = np.where(left < 0, times, counts[history]), np.where(left < 0, weight, backoff[history])
+            plus = np.log10(discounted(n, slope) / times) - weight - chances(left, right, uses)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (pair_keys(left, right), n, plus)], ["key", "n", "plus"])
+
+    rare = histories.where("history < 0")
+    after_rare = counted.where("left < 0").join(rare.select(F.col("history").alias("left"), F.col("n").alias("times"), "backoff"), "left")
+    after_known = rare_words.where("left >= 0").withColumns({"times": F.lit(0).cast("long"), "backoff": F.lit(0.0)})
+    mixed_pairs = after_known.unionByName(after_rare.select(after_known.columns)).mapInArrow(gains, "key long, n long, plus double")
+    table = numbers.where(F.col("n") < least).withColumn("plus", F.lit(0.0)).unionByName(mixed_pairs)
+    return model, table.unionByName(rare.select(F.col("history").alias("key"), "n", F.col("backoff").alias("plus")))
 
 
 def score_texts(docs: DataFrame, model: KatzModel, counts: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -199,10 +239,12 @@ def score_texts(docs: DataFrame, model: KatzModel, counts: DataFrame, key: str =
         for batch in text_slices(batches, "text"):
             number, hashes, first = model.numbers(split_words(texts_of(batch)))
             begin, text = np.flatnonzero(first), np.cumsum(first) - 1
-            at, pairs = _pairs(number, first)
+            at, left, right = model.pairs_of(number, hashes, first)
+            pairs = pair_keys(left, right)
             place, held = _places(model.pairs, pairs)
-            score = np.where(first, model.chance[number], 0.0)
-            score[at[held]] = model.after(pairs[held], model.pair_counts[place[held]])
+            score = model.chance[number]
+            score[at] += model.backoff[number[at - 1]]
+            score[at[held]] += model.gain(pairs[held], model.pair_counts[place[held]])
             sums = [np.add.reduceat(v, begin) for v in ((number < other).astype(np.int64), word_base[number], score)]
             row = batch.column("row").to_numpy()
             lines = pa.StructArray.from_arrays([batch.column(key), *map(pa.array, (np.diff(np.r_[begin, len(number)]), *sums))], names)
@@ -220,18 +262,18 @@ def score_texts(docs: DataFrame, model: KatzModel, counts: DataFrame, key: str =
             lines = batch.column("own")
             text = lines.is_valid()
             yield pa.RecordBatch.from_arrays([batch.column("row").filter(text), *lines.filter(text).flatten()], ["row", *names])
-            row, wanted, n = (c.to_numpy(zero_copy_only=False) for c in batch.filter(pc.invert(text)).select(["row", "asked", "n"]).columns)
+            row, wanted, n, plus = (c.to_numpy(zero_copy_only=False) for c in batch.filter(pc.invert(text)).select(["row", "asked", "n", "plus"]).columns)
             word, known = wanted < 0, n > 0
-            base, score = np.zeros(len(row)), np.zeros(len(row))
+            numbers = known & (wanted >= 0) & (wanted < HASHED)
+            base, score = np.zeros(len(row)), plus.copy()
             base[word] = model.base(n[word])
-            share = np.where(known, discounted(np.maximum(n, 1), model.word_slope) / max(1, model.tokens), model.unseen)
-            score[word] = np.log10(share[word]) - model.chance[other]
-            score[~word] = model.after(wanted[~word], n[~word])
+            score[word] += model.word_chance(n[word])
+            score[numbers] = model.gain(wanted[numbers], n[numbers])
             columns = [np.zeros(len(row), np.int64), (word & known).astype(np.int64), base, score]
             yield pa.RecordBatch.from_arrays([pa.array(row), pa.nulls(len(row), lines.type.field("id").type), *map(pa.array, columns)], ["row", *names])
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), key, "text").mapInArrow(asked, f"row long, asked long, own struct<{own.replace(' ', ':').replace(',:', ',')}>")
-    met = rows.join(counts, rows["asked"] == counts["key"], "left").select("row", "asked", F.coalesce("n", F.lit(0)).alias("n"), "own")
+    met = rows.join(counts, rows["asked"] == counts["key"], "left").select("row", "asked", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("plus", F.lit(0.0)).alias("plus"), "own")
     sums = [F.sum(name).alias(name) for name in names[1:]]
     return met.mapInArrow(answered, f"row long, {own}").groupBy("row").agg(F.max("id").alias(key), *sums).drop("row")
 

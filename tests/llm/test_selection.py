@@ -70,38 +70,31 @@ def test_scores_match_a_plain_katz_model(spark, min_share):
     training = [own for i, own in tokens.items() if zlib.crc32(str(i).encode()) % 5 != 1]
     words = Counter(w for own in training for w in own)
     total, distinct = sum(words.values()), len(words)
-    known = {w for w, n in words.items() if n >= min_share * total}
-    assert (len(known) < distinct) == (min_share > 1e-6)
-
-    def short(own):
-        return [w if w in known else None for w in own]
+    assert (len(model.words) < distinct) == (min_share > 1e-6)
 
     def kept(n, slope):
         return n * (1 + 1 / n) ** (slope + 1)
 
-    single = {w: kept(n, model.word_slope) / total for w, n in words.items()}
-    chance = {w: single[w] for w in known} | {None: 1 - sum(single[w] for w in known)}
-    pairs = Counter(pair for own in training for pair in pairwise(short(own)))
+    chance = {w: kept(n, model.word_slope) / total for w, n in words.items()}
+    chance[None] = 1 - sum(chance.values())
     following: dict = {}
-    for (before, w), n in pairs.items():
+    for (before, w), n in Counter(pair for own in training for pair in pairwise(own)).items():
         following.setdefault(before, {})[w] = n
 
     def after(before, w):
+        w = w if w in chance else None
         seen = following.get(before)
         if not seen:
             return chance[w]
         if w in seen:
-            # Where every word follows, none is left to take the discounted mass.
-            return kept(seen[w], model.pair_slope) / sum(n if len(seen) < len(chance) else kept(n, model.pair_slope) for n in seen.values())
+            return kept(seen[w], model.pair_slope) / sum(seen.values())
         left = 1 - sum(kept(n, model.pair_slope) for n in seen.values()) / sum(seen.values())
         return left * chance[w] / (1 - sum(chance[x] for x in seen))
 
     for before in list(following)[:20]:
         assert sum(after(before, w) for w in chance) == pytest.approx(1)
     for i, own in tokens.items():
-        line = short(own)
-        score = math.log10(chance[line[0]]) + sum(math.log10(after(*pair)) for pair in pairwise(line))
-        score += sum(math.log10(single.get(w, 1 - sum(single.values())) / chance[None]) for w in own if w not in known)
+        score = math.log10(chance.get(own[0], chance[None])) + sum(math.log10(after(*pair)) for pair in pairwise(own))
         base = sum(math.log10((words[w] + 0.5) / (total + 0.5 * (distinct + 1))) for w in own)
         assert (got[i]["n_tokens"], got[i]["n_known"]) == (len(own), sum(w in words for w in own))
         assert (got[i]["score"], got[i]["base_score"]) == (pytest.approx(score), pytest.approx(base))
