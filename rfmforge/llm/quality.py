@@ -4,7 +4,8 @@ Each language's reference holds two histograms over all of its documents:
 character classes, and common words.  A document passes when its own
 histograms lie close, in Jensen-Shannon distance, to the nearest reference.
 Short documents have noisy histograms, so each test has a minimum length
-below which it does not speak.  Plain counting rules (too few words, too much
+below which it does not speak.  Neither speaks on documents in a language with
+too little text for a reference.  Plain counting rules (too few words, too much
 repetition) come first.
 """
 
@@ -34,7 +35,8 @@ class QualityRules:
     (0 to 1); ``class_chars`` and ``word_words`` are the shortest texts those
     tests judge.  A common word makes up ``common_share`` or more of a
     language's words, so a reference has at most 1 / ``common_share`` words.
-    Languages with under ``language_share`` of all words get no reference.
+    Languages with under ``language_words`` words get no reference: below the
+    default, a common word may have fewer than 25 uses.
     """
 
     min_words: int = 20
@@ -44,7 +46,7 @@ class QualityRules:
     word_distance: float = 0.4
     word_words: int = 50
     common_share: float = 0.005
-    language_share: float = 0.01
+    language_words: int = 5000
 
 
 @dataclass(frozen=True)
@@ -120,16 +122,14 @@ def _counted(batches):
 def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> list[Reference]:
     """References of the languages in ``docs``, from every word and character of every document.
 
-    Tasks add up their counts before the shuffle.  Only words over
-    ``common_share`` of languages over ``language_share`` reach the driver, so
-    what it gets is bounded by those two settings.  Null languages count as
-    one language named ``''``.
+    Tasks add up their counts before the shuffle.  Only the common words of
+    each language reach the driver, at most 1 / ``common_share`` a language.
+    Null languages count as one language named ``''``.
     """
     counts = docs.select("text", "lang").mapInArrow(_counted, "lang string, class int, word string, n long")
     counts = stored(counts.groupBy("lang", "class", "word").agg(F.sum("n").alias("n")), "word-counts")
     totals = counts.where("class = -1").select("lang", F.col("n").alias("words"))
-    everything = totals.agg(F.sum("words")).first()[0] or 0
-    large = {r["lang"]: r["words"] for r in totals.where(F.col("words") >= max(1, rules.language_share * everything)).collect()}
+    large = {r["lang"]: r["words"] for r in totals.where(F.col("words") >= max(1, rules.language_words)).collect()}
     if not large:
         return []
     least = F.create_map(*[F.lit(x) for lang, n in large.items() for x in (lang, float(n * rules.common_share))])
@@ -195,11 +195,12 @@ def judge_quality(docs: DataFrame, references: list[Reference], rules: QualityRu
     ``max_repeat_percent`` percent of its words lie in repeated 8-word windows,
     or when its character classes or common words lie too far from the nearest
     language reference.  Null and empty texts have no words and are rejected.
-    Without references (an empty corpus) only the counting rules apply.
+    Where the row's own ``lang`` has no reference, only the counting rules apply.
     Columns of ``docs`` named like a measure are replaced.
     """
     schema = [f for f in docs.schema.fields if f.name not in {m.split()[0] for m in MEASURES.split(", ")}]
     names = [f.name for f in schema]
+    covered = pa.array([r.lang for r in references], pa.string())
 
     def judge(batches):
         for batch in text_slices(batches, "text"):
@@ -213,6 +214,7 @@ def judge_quality(docs: DataFrame, references: list[Reference], rules: QualityRu
                 own = classes / np.maximum(1, chars)[:, None]
                 by_class = np.min([jensen_shannon(own, r.classes) for r in references], axis=0)
                 by_word = np.min([word_distances(words, r) for r in references], axis=0)
+            judged = pc.is_in(pc.fill_null(batch.column("lang"), ""), covered).to_numpy(zero_copy_only=False)
             strange = ((chars >= rules.class_chars) & (by_class > rules.class_distance)) | ((n >= rules.word_words) & (by_word > rules.word_distance))
             measures = [
                 pa.array(n, pa.int64()),
@@ -223,7 +225,7 @@ def judge_quality(docs: DataFrame, references: list[Reference], rules: QualityRu
                 pa.array(base_failed),
                 pa.array(by_class),
                 pa.array(by_word),
-                pa.array(~base_failed & ~strange),
+                pa.array(~base_failed & ~(judged & strange)),
             ]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(name) for name in names), *measures], [*names, *(m.split()[0] for m in MEASURES.split(", "))]

@@ -30,6 +30,20 @@ def test_quality_keeps_prose_and_rejects_the_rest(spark):
     assert quality.language_references(docs.limit(0)) == []
 
 
+def test_quality_keeps_prose_of_rare_languages(spark):
+    """Invented words in other scripts: one language with a reference, one with too little text for it."""
+    cyrillic, greek = (str.maketrans("abcdefghinotu", letters) for letters in ("абцдефгхиноту", "αβψδεφγηινοτθ"))
+    rows = [(0, " ".join([sentence(77, 9000)] * 100), "en")]
+    rows += [(100 + i, sentence(i, 120).translate(cyrillic), "ru") for i in range(50)]
+    rows += [(200 + i, sentence(i, 120).translate(greek), "el") for i in range(3)]
+    rows += [(300, " | ".join(sentence(3, 400).translate(cyrillic).split()), "ru")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    references = quality.language_references(docs)
+    assert [r.lang for r in references] == ["en", "ru"]
+    got = {r["doc_id"] for r in quality.judge_quality(docs, references).where("kept").collect()}
+    assert got == {*range(100, 150), *range(200, 203)}
+
+
 def test_jensen_shannon_distance():
     assert quality.jensen_shannon(np.array([[1.0, 0], [0.5, 0.5]]), np.array([0, 1.0]))[0] == 1
     assert quality.jensen_shannon(np.array([[0.3, 0.7]]), np.array([0.3, 0.7]))[0] == pytest.approx(0)
