@@ -186,6 +186,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = MAX_BITS)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with only the row of the smallest doc_id of each group of near-duplicates."""
-    kept = near_duplicates(docs, shingle, max_bits).where("doc_id = component_id").select(F.col("doc_id").alias("__kept")).distinct()
-    return docs.join(kept, docs["doc_id"] == kept["__kept"], "left_semi")
+    """``docs`` with one row of each group of near-duplicates: one with the smallest doc_id.
+
+    Rows without a doc_id count as larger than all others, so one of them stays
+    where the whole group has none.  Of rows that share a doc_id and a group, one
+    stays.  Rows are told apart by a number, for which ``docs`` is stored once.
+    """
+    rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text"), shingle, max_bits)
+    named = groups.select(F.col("doc_id").alias("__row"), "component_id").join(rows.select("__row", "doc_id"), "__row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row"))
+    kept = named.groupBy("component_id").agg(first.alias("first")).select("first.__row")
+    return rows.join(kept, "__row", "left_semi").drop("__row")

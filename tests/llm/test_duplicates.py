@@ -42,6 +42,14 @@ def test_groups_match_all_pairs(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted({r["component_id"] for r in got.values()})
 
 
+def test_one_row_stays_without_or_with_repeated_ids(spark):
+    texts = [sentence(i, 80) for i in range(4)]
+    rows = [(None, texts[0]), (None, texts[0]), (None, texts[1]), (7, texts[1]), (8, texts[2]), (8, texts[2]), (8, texts[3])]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {(r["doc_id"], r["text"]) for r in kept.collect()} == {(None, texts[0]), (7, texts[1]), (8, texts[2]), (8, texts[3])}
+    assert kept.count() == 4
+
+
 def test_keys_meet_within_four_bits():
     rng, golay = np.random.default_rng(3), simhash.Golay()
     prints = rng.integers(0, 2**64, 3000, dtype=np.uint64)
