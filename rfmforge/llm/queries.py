@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..session import shared_work_dir
 from ..sources.tables import read_table
-from . import katz, licenses, mixing, neighbours, packing, quality, simhash, substrings, token_files, warc
+from . import katz, licenses, mixing, neighbours, packing, quality, simhash, substrings, token_files, top_products, warc, whole_vectors
 from .encode import tokenizer_path
 
 
@@ -81,6 +81,12 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return neighbours.nearest_neighbours(vectors, F.col("vec_id") % 50 == 0)
 
 
+def highest_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty highest inner products of every twentieth vector with all others."""
+    vectors = whole_vectors.whole_vectors(read_table(spark, tables_dir, "embeddings"), 64)
+    return top_products.highest_products(vectors, F.col("vec_id") % 20 == 0)
+
+
 MIN_REVISIT_BYTES = 100
 
 
