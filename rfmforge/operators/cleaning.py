@@ -64,13 +64,17 @@ def clean_lines(tx: DataFrame, profile: str | Profile) -> DataFrame:
     ``ntile``: keep lines with a customer, positive quantity and price and a
     present, non-cancelled invoice; customer numbers stay as stored.
     """
+    return keep_clean(tx, profile).select(*TRANSACTION_COLUMNS)
+
+
+def keep_clean(tx: DataFrame, profile: str | Profile) -> DataFrame:
+    """``clean_lines`` with all columns of ``tx``."""
     prof = as_profile(profile)
     out = drop_anonymous_lines(tx)
     if prof.normalize_ids:
         out = normalize_customer_ids(out)
     out = drop_cancelled_invoices(out, keep_null=prof.keep_null_invoice)
-    out = keep_positive_lines(out)
-    return out.select(*TRANSACTION_COLUMNS)
+    return keep_positive_lines(out)
 
 
 def reject_reason(profile: str | Profile, invoice_no: Column, customer_id: Column, quantity: Column, unit_price: Column) -> Column:

@@ -19,6 +19,17 @@ rfm AS (
   FROM clean GROUP BY customer_id
 )"""
 
+# The SQL-style segment rules over the three scores.
+NTILE_SEGMENT_CASE = """         CASE
+           WHEN r_score >= 4 AND f_score >= 4 AND m_score >= 4 THEN 'Champions (Top Tier)'
+           WHEN r_score >= 3 AND f_score >= 3 AND m_score >= 3 THEN 'Loyal Customers'
+           WHEN r_score >= 4 AND f_score <= 2 THEN 'Promising / New Customers'
+           WHEN r_score <= 2 AND f_score >= 4 AND m_score >= 4 THEN 'At-Risk (High Value Churn)'
+           WHEN r_score <= 2 AND f_score <= 2 AND m_score >= 4 THEN 'Cant Lose Them (Big Spenders)'
+           WHEN r_score <= 2 AND f_score <= 2 AND m_score <= 2 THEN 'Hibernating / Churned'
+           ELSE 'Need Attention / Moderate'
+         END AS segment"""
+
 # Equal-count tiles, cell code, exact half-up average and the SQL segment rules.
 SCORED_NTILE_CTE = RFM_NTILE_CTE + """,
 tiles AS (
@@ -32,15 +43,7 @@ scored AS (
   SELECT customer_id, recency_days, frequency_orders, monetary_value, r_score, f_score, m_score,
          concat(r_score, f_score, m_score) AS rfm_cell,
          CAST(((r_score + f_score + m_score) * 200 + 3) // 6 AS DECIMAL(38,0)) * 0.01 AS avg_rfm_score,
-         CASE
-           WHEN r_score >= 4 AND f_score >= 4 AND m_score >= 4 THEN 'Champions (Top Tier)'
-           WHEN r_score >= 3 AND f_score >= 3 AND m_score >= 3 THEN 'Loyal Customers'
-           WHEN r_score >= 4 AND f_score <= 2 THEN 'Promising / New Customers'
-           WHEN r_score <= 2 AND f_score >= 4 AND m_score >= 4 THEN 'At-Risk (High Value Churn)'
-           WHEN r_score <= 2 AND f_score <= 2 AND m_score >= 4 THEN 'Cant Lose Them (Big Spenders)'
-           WHEN r_score <= 2 AND f_score <= 2 AND m_score <= 2 THEN 'Hibernating / Churned'
-           ELSE 'Need Attention / Moderate'
-         END AS segment
+""" + NTILE_SEGMENT_CASE + """
   FROM tiles
 )"""
 

@@ -39,6 +39,22 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(jpath))
 
 
+def full_address(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and without a closing slash, as Spark names files."""
+    fs, jpath, _ = _fs(spark, path)
+    return fs.makeQualified(jpath).toString()
+
+
+def file_tree(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of all files below ``folder``, relative to it."""
+    fs, jpath, _ = _fs(spark, folder)
+    start = len(full_address(spark, folder)) + 1
+    files, found = fs.listFiles(jpath, True), []
+    while files.hasNext():
+        found.append(files.next().getPath().toString()[start:])
+    return found
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, jpath, _ = _fs(spark, path)
     return bool(fs.exists(jpath))

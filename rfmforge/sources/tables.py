@@ -27,8 +27,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def to_transactions(raw: DataFrame) -> DataFrame:
-    """Typed transaction columns of raw invoice lines, one row per input row.
+def to_transactions(raw: DataFrame, *others: str) -> DataFrame:
+    """Typed transaction columns of raw invoice lines, one row per input row; ``others`` stay as they are.
 
     quantity becomes decimal(12,3); the double price is rounded to 4 places
     as decimal(19,4), NaN becoming null; line_total is their exact product.
@@ -42,6 +42,7 @@ def to_transactions(raw: DataFrame) -> DataFrame:
         quantity.alias("quantity"),
         price.alias("unit_price"),
         line_total(quantity, price).alias("line_total"),
+        *others,
     )
 
 

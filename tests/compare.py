@@ -10,7 +10,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("invoice_lines", "export_files", "segment_playbook", "lineitem", "orders", "part")
+TABLES = ("invoice_lines", "export_files", "segment_playbook", "playbook_revisions", "lineitem", "orders", "part")
 
 
 def data_root() -> str:
