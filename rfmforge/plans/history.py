@@ -11,7 +11,7 @@ from ..functions.columns import integer_customer_id, round_money, round_ratio
 from ..operators.history import actions_at, customer_states, midnight, month_starts, segment_history
 from ..operators.joins import join_small
 from ..session import shared_work_dir
-from ..sinks.versioned import committed_runs, list_files, write_run
+from ..sinks.versioned import newest_partitions, write_run
 from ..sources.tables import read_table
 from .lines import clean_lines_ntile, clean_lines_quantile
 
@@ -42,12 +42,10 @@ def write_history(spark: SparkSession, tables_dir: str, history_dir: str, dates:
 
 def read_history(spark: SparkSession, history_dir: str) -> DataFrame:
     """The table of ``write_history``: for each as_of, the rows that were written last."""
-    newest = {}
-    for run in committed_runs(spark, history_dir):
-        newest |= {name: f"{history_dir.rstrip('/')}/{run}/{name}" for name in list_files(spark, f"{history_dir.rstrip('/')}/{run}") if name.startswith("as_of=")}
+    newest = newest_partitions(spark, history_dir, "as_of")
     if not newest:
         return spark.createDataFrame([], HISTORY)
-    return spark.read.schema(HISTORY).option("basePath", history_dir).parquet(*newest.values()).drop("run")
+    return spark.read.schema(HISTORY).option("basePath", history_dir).parquet(*newest).drop("run")
 
 
 def monthly_segment_history(spark: SparkSession, tables_dir: str, first: dt.date = dt.date(2022, 1, 1), last: dt.date = dt.date(2024, 1, 1), history_dir: str | None = None) -> DataFrame:

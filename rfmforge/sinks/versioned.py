@@ -66,6 +66,14 @@ def committed_runs(spark: SparkSession, out_dir: str) -> list[str]:
     return [name for name in runs if exists(spark, f"{out_dir.rstrip('/')}/{name}/_SUCCESS")]
 
 
+def newest_partitions(spark: SparkSession, out_dir: str, column: str) -> list[str]:
+    """For each value of the partition column, its folder in the last committed run that wrote it."""
+    base, newest = out_dir.rstrip("/"), {}
+    for run in committed_runs(spark, out_dir):
+        newest |= {name: f"{base}/{run}/{name}" for name in list_files(spark, f"{base}/{run}") if name.startswith(f"{column}=")}
+    return list(newest.values())
+
+
 def write_run(df: DataFrame, out_dir: str, fmt: str = "parquet", partition_by: tuple[str, ...] = (), **options) -> str:
     """Write ``df`` as a new run folder of ``out_dir`` and return its path."""
     path = f"{out_dir.rstrip('/')}/{RUN_PREFIX}{new_run_id()}"
