@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import fs
 from pyspark.sql import DataFrame
 
 from ..session import shared_work_dir
@@ -25,6 +27,14 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def file_store(folder: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a folder as Spark names it, and the folder's path there.
+
+    Spark calls S3 ``s3a`` or ``s3n``, Arrow ``s3``.
+    """
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that ``column`` holds about ``max_bytes`` at most (one longer value stays whole)."""
     for batch in batches:

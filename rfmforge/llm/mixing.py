@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from ..operators.joins import join_small
+from .common import stored
+
 
 def poisson_steps(rate: float) -> np.ndarray:
     """P(count <= k) for k = 0, 1, … up to where the rest is below double precision."""
@@ -53,13 +56,15 @@ def repetition_rates(docs: DataFrame, weights: Mapping[str, float] | None = None
 def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, smoothing: float = 0.7, epochs: float = 1.0, seed: int = 42) -> DataFrame:
     """Copies of ``docs`` rows so that sources take their target shares, in random global order.
 
-    Adds ``copy`` (from 1), replacing a column of that name.  Rows that repeat
-    a doc_id and text are drawn alike.  See ``repetition_rates`` for weights.
+    Adds ``copy`` (from 1), replacing a column of that name.  Rows with equal
+    doc_id and equally long texts are drawn alike, also those without a doc_id.
+    See ``repetition_rates`` for weights.
     """
     own = [c for c in docs.columns if c != "copy"]
     rates = repetition_rates(docs, weights, smoothing, epochs).select(F.col("source").alias("__source"), _steps("rate").alias("__steps"))
+    rates = stored(rates, "rates")  # one row per source
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", F.octet_length("text")), 11) * F.lit(2.0**-53)
-    drawn = docs.select(*[F.col(f"`{c}`") for c in own]).join(rates, F.col("source").eqNullSafe(F.col("__source")))
+    drawn = join_small(docs.select(*[F.col(f"`{c}`") for c in own]), rates, F.col("source").eqNullSafe(F.col("__source")), "inner")
     times = F.size(F.filter("__steps", lambda step: step <= draw))
     copies = drawn.withColumn("__times", times).where("__times > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("__times"))))
     order = F.xxhash64(F.lit(seed + 1), "doc_id", "copy")

@@ -8,6 +8,7 @@ the pieces of equal length.
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from dataclasses import dataclass
 
@@ -61,6 +62,11 @@ class Plan:
     offset: np.ndarray
     sequences: int
 
+    @property
+    def step(self) -> int:
+        """Sequence i gets number i * step modulo their count; shares no divisor with it, so no number repeats."""
+        return next(s for s in range(int(self.sequences * 0.618) + 1, 2 * self.sequences + 2) if math.gcd(s, self.sequences) == 1)
+
     def slots(self, length: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(sequence, offset) of the pieces with these lengths and ranks."""
         shift = np.int64(1) << 48
@@ -113,12 +119,14 @@ def pack_pieces(pieces: DataFrame, size: int = 2048) -> DataFrame:
     """``pieces`` with sequence_id and offset, in as few sequences of ``size`` as best fit finds.
 
     Needs doc_id, piece and length (1 to ``size``); other columns are kept.
-    Ranks within a length are counted in hash buckets, so a length that a third
+    Numbers of sequences say nothing about what they hold, so that reading them
+    in order mixes long and short pieces.  Ranks within a length are counted in hash buckets, so a length that a third
     of all pieces share is spread over many tasks.
     """
     pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
     counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
     plan = plan_packing(counts, size)
+    step = plan.step
     buckets = max(RANK_BUCKETS, sum(counts.values()) // BUCKET_ROWS)
     keyed = pieces.withColumn("__bucket", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(buckets)))
     ahead = Window.partitionBy("length").orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -129,7 +137,7 @@ def pack_pieces(pieces: DataFrame, size: int = 2048) -> DataFrame:
     @F.pandas_udf("sequence_id long, offset long")
     def slot(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
         sequence, offset = plan.slots(length.to_numpy(), rank.to_numpy())
-        return pd.DataFrame({"sequence_id": sequence, "offset": offset})
+        return pd.DataFrame({"sequence_id": sequence * step % plan.sequences, "offset": offset})
 
     placed = ranked.withColumn("__slot", slot("length", F.col("__before") + F.col("__within")))
     return placed.select(*[F.col(f"`{c}`") for c in pieces.columns], "__slot.sequence_id", "__slot.offset")

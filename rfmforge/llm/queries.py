@@ -44,13 +44,8 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's token pieces with their places in sequences of 2,048 tokens."""
-    return pack_documents(read_table(spark, tables_dir, "documents"))
-
-
-def pack_documents(docs: DataFrame) -> DataFrame:
-    """Encode, cut and pack ``docs``; one row per piece, with a checksum of its ids."""
-    pieces = packing.token_pieces(docs, tokenizer_path("word_bpe_49k.json"), end_id=0)
+    """Every document's token pieces with their places in sequences of 2,048 tokens, and a checksum of their ids."""
+    pieces = packing.token_pieces(read_table(spark, tables_dir, "documents"), tokenizer_path("word_bpe_49k.json"), end_id=0)
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 

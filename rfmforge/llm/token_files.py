@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import text_slices, texts_of
+from .common import file_store, text_slices, texts_of
 from .encode import encoder, with_end
 
 FOOTER = "<8sQQQ32s"  # mark, documents, index position, bytes per id, dictionary hash
@@ -62,20 +62,19 @@ def _dictionary(data: bytes) -> zstandard.ZstdCompressionDict | None:
     return zstandard.ZstdCompressionDict(data) if data else None
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int, vocabulary: int = 65_536) -> str:
+def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> str:
     """Encode whole texts and write them to ``folder`` in ascending doc_id order; returns the manifest's path.
 
     ``end_id`` follows each document.  Null texts count as empty, null ids come
-    first, and rows that repeat an id stay next to each other.  ``vocabulary``
-    is the number of ids the tokenizer can give.
+    first, and rows that repeat an id stay next to each other.
     """
-    id_bytes = 2 if max(vocabulary, end_id + 1) <= 65_536 else 4
+    id_bytes = 2 if max(*encoder(tokenizer).tokenizer.get_vocab().values(), end_id) < 65_536 else 4
     trained = train_dictionary(docs, tokenizer, id_bytes)
     digest = hashlib.sha256(trained).digest()
 
     def write(batches):
         place = TaskContext.get().partitionId()
-        store, base = fs.FileSystem.from_uri(folder)
+        store, base = file_store(folder)
         name = f"{place:06d}-{uuid.uuid4().hex}.ids"
         compressor = zstandard.ZstdCompressor(level=3, dict_data=_dictionary(trained))
         keys, ends, counts, at, out = [], [], [], 0, None
@@ -97,7 +96,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
             row = [[place], [name], [int(keys[0][0])], [int(keys[-1][-1])], [len(ends)], [int(sum(c.sum() for c in counts))]]
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in row], ["place", "name", "first_id", "last_id", "documents", "tokens"])
 
-    store, base = fs.FileSystem.from_uri(folder)
+    store, base = file_store(folder)
     store.create_dir(base, recursive=True)
     ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     files = ordered.mapInArrow(write, "place long, name string, first_id long, last_id long, documents long, tokens long").collect()
@@ -112,7 +111,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
 
 
 def _manifest(folder: str) -> tuple[fs.FileSystem, str, bytes, list[dict]]:
-    store, base = fs.FileSystem.from_uri(folder)
+    store, base = file_store(folder)
     manifest = json.loads(store.open_input_stream(f"{base}/manifest.json").read())
     trained = store.open_input_stream(f"{base}/dictionary").read()
     if hashlib.sha256(trained).hexdigest() != manifest["dictionary"]:
@@ -159,7 +158,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
     def read(batches) -> Iterator[pa.RecordBatch]:
-        store, base = fs.FileSystem.from_uri(folder)
+        store, base = file_store(folder)
         for batch in batches:
             for entry in batch.to_pylist():
                 file = TokenFile(store, f"{base}/{entry['name']}", trained)

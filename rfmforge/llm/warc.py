@@ -8,7 +8,8 @@ servers send them, and only those read are decoded; digests and lengths are of
 the decoded payload.
 
 Writing makes one file per task.  The manifest written at the end names the
-files that count, so files of lost or repeated tasks are never read.
+files that count, so files of lost or repeated tasks are never read.  Writing to
+a folder again adds to it; two writes at the same time may lose one's files.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, In, InputPartition, WriterCommitMessage
 from pyspark.sql.types import StructType
 
+from .common import file_store
+
 SCHEMA = (
     "record_type string, record_id string, target_uri string, payload_digest string, refers_to string, "
     "payload_length long, payload binary"
@@ -126,7 +129,7 @@ class WarcReader(DataSourceReader):
                 yield one
 
     def partitions(self) -> list[Files]:
-        store, base = fs.FileSystem.from_uri(self.folder)
+        store, base = file_store(self.folder)
         listed = {f.base_name: f for f in store.get_file_info(fs.FileSelector(base)) if f.is_file}
         if MANIFEST in listed:
             names = json.loads(store.open_input_stream(f"{base}/{MANIFEST}").read())
@@ -142,7 +145,7 @@ class WarcReader(DataSourceReader):
         return parts
 
     def read(self, partition: Files) -> Iterator[pa.RecordBatch]:
-        store, _ = fs.FileSystem.from_uri(self.folder)
+        store, _ = file_store(self.folder)
         kinds = pa.schema([(n, pa.int64() if n == "payload_length" else pa.binary() if n == "payload" else pa.string()) for n in self.names])
         rows, held = [], 0
         for path in partition.paths:
@@ -167,11 +170,11 @@ class Written(WriterCommitMessage):
 class WarcWriter(DataSourceArrowWriter):
     def __init__(self, folder: str):
         self.folder, self.date = folder, datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-        store, base = fs.FileSystem.from_uri(folder)
+        store, base = file_store(folder)
         store.create_dir(base, recursive=True)
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Written:
-        store, base = fs.FileSystem.from_uri(self.folder)
+        store, base = file_store(self.folder)
         name, out = f"{uuid.uuid4().hex}.warc", None
         for batch in iterator:
             for start in range(0, batch.num_rows, 256):
@@ -184,13 +187,16 @@ class WarcWriter(DataSourceArrowWriter):
         return Written(name if out else None)
 
     def commit(self, messages) -> None:
-        store, base = fs.FileSystem.from_uri(self.folder)
-        with store.open_output_stream(f"{base}/{MANIFEST}") as out:
-            out.write(json.dumps(sorted(m.name for m in messages if m and m.name)).encode())
+        store, base = file_store(self.folder)
+        path, names = f"{base}/{MANIFEST}", [m.name for m in messages if m and m.name]
+        if store.get_file_info(path).is_file:
+            names += json.loads(store.open_input_stream(path).read())
+        with store.open_output_stream(path) as out:
+            out.write(json.dumps(sorted(names)).encode())
 
 
 class WarcSource(DataSource):
-    """``spark.read.format("warc").load(folder)``, and ``df.write.format("warc").mode("append").save(folder)`` to a new folder."""
+    """``spark.read.format("warc").load(folder)``, and ``df.write.format("warc").mode("append").save(folder)`` to add to it."""
 
     @classmethod
     def name(cls) -> str:
