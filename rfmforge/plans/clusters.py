@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..models import features as feats
 from ..models import kmeans, pca
+from ..models.separation import separation
 from ..models.silhouette import silhouette, silhouettes
 from .customers import quantile_scores
 
@@ -197,6 +198,16 @@ def silhouette_sampled(spark: SparkSession, tables_dir: str, m: int = 20_000) ->
     return result.select("silhouette", "sampled", "customers")
 
 
+def segment_separation(spark: SparkSession, tables_dir: str, error: float = 0.02) -> DataFrame:
+    """How clearly each rule segment stands apart: its mean silhouette, surely between ``low`` and ``high``.
+
+    The row without a segment is for all customers.  Unlike ``silhouette_euclidean``
+    this compares customers with groups of others, so its cost grows with their number only.
+    """
+    rows = [(segment, n, (low + high) / 2, low, high) for segment, n, low, high in separation(_segment_points(spark, tables_dir), Z, "segment", error)]
+    return spark.createDataFrame(rows, "segment string, customers bigint, silhouette double, low double, high double")
+
+
 def sweep_k(spark: SparkSession, tables_dir: str, ks=range(2, 9), restarts: int = 10, seed: int = 42, sample: int | None = None) -> DataFrame:
     """Elbow data: best-of-restarts inertia and Euclidean silhouette for each k.
 
