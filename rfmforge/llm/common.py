@@ -15,15 +15,23 @@ from ..session import shared_work_dir
 from ..sinks.versioned import write_run
 
 SLICE_BYTES = 8 << 20
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written once to the shared folder and read back.
 
     Later steps then survive the loss of any executor without repeating the
-    work above, and see the same rows however often they read them.
+    work above, and see the same rows however often they read them.  What was
+    shuffled for the table leaves the executors' disks once it is written.
     """
-    path = write_run(df, shared_work_dir(df.sparkSession, "text", label), compression="zstd")
+    conf = df.sparkSession.conf
+    before = conf.get(FREE_SHUFFLES)
+    conf.set(FREE_SHUFFLES, "true")
+    try:
+        path = write_run(df, shared_work_dir(df.sparkSession, "text", label), compression="zstd")
+    finally:
+        conf.set(FREE_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
