@@ -15,7 +15,7 @@ from collections import Counter, defaultdict
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .common import text_slices, texts_of
@@ -56,8 +56,19 @@ TEMPLATES = (
     Template("cc-by-nc-sa", "licensed under cc by nc sa 4 0", "under cc by nc sa"),
     Template("cc-by", "this work is licensed under a creative commons attribution 4 0 international license", "creative commons attribution 4 0"),
     Template("cc-by-nc", "this work is licensed under a creative commons attribution noncommercial 4 0 international license", "creative commons attribution noncommercial 4 0"),
+    Template("cc0", "to the extent possible under law the author has waived all copyright and related or neighboring rights to this work", "waived all copyright and related or neighboring rights"),
+    Template("epl", "this program and the accompanying materials are made available under the terms of the eclipse public license", "terms of the eclipse public license"),
+    Template("zlib", "this software is provided as is without any express or implied warranty in no event will the authors be held liable for any damages arising from the use of this software", "in no event will the authors be held liable"),
+    Template("boost", "boost software license version 1 0", "boost software license"),
+    Template("bsd-3-clause", "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission", "may be used to endorse or promote products derived from this software"),
 )
 
+# How short licence identifiers begin, with the label that each stands for.
+IDENTIFIERS = {
+    "AGPL": "agpl", "Apache-2.0": "apache", "BSD-2-Clause": "bsd", "BSD-3-Clause": "bsd-3-clause", "BSL-1.0": "boost", "CC0-1.0": "cc0", "EPL": "epl", "GPL": "gpl",
+    "ISC": "isc", "LGPL": "lgpl", "MIT": "mit", "MPL-2.0": "mpl", "Unlicense": "unlicense", "Zlib": "zlib",
+}
+
 
 @dataclass(frozen=True)
 class Match:
@@ -73,6 +84,34 @@ def licence_words(text: str) -> list[bytes]:
     return text.encode().translate(_FOLD).split()
 
 
+def template(label: str, passage: str, phrase: str) -> Template:
+    """A template from text as it is printed."""
+    return Template(label, *(b" ".join(licence_words(text)).decode() for text in (passage, phrase)))
+
+
+def identifier_templates() -> tuple[Template, ...]:
+    """Templates of the lines that name a licence by its identifier, as source files do."""
+    lines = {f"SPDX-License-Identifier: {name}": label for name, label in IDENTIFIERS.items()}
+    return tuple(template(label, line, line) for line, label in lines.items())
+
+
+ALL_TEMPLATES = TEMPLATES + identifier_templates()
+
+
+def read_templates(spark: SparkSession, path: str) -> tuple[Template, ...]:
+    """Templates from JSON lines with label, passage and phrase, to be used with or instead of ``ALL_TEMPLATES``.
+
+    Every phrase must stand in its passage.  All templates go to every task, so
+    the files should hold licences, not documents.
+    """
+    rows = spark.read.schema("label string, passage string, phrase string").option("mode", "FAILFAST").json(path).orderBy("label", "passage").collect()
+    found = tuple(template(*row) for row in rows)
+    for t in found:
+        if not t.phrase or f" {t.phrase} " not in f" {t.passage} ":
+            raise ValueError(f"the phrase of licence template {t.label} is not part of its passage")
+    return found
+
+
 class LicenceIndex:
     """Postings of template words, with each word's inverse document frequency in a corpus.
 
@@ -81,7 +120,7 @@ class LicenceIndex:
     must stand in place.
     """
 
-    def __init__(self, frequencies: dict[str, int], documents: int, templates: tuple[Template, ...] = TEMPLATES, rare_words: int = 12, min_coverage: float = 0.6):
+    def __init__(self, frequencies: dict[str, int], documents: int, templates: tuple[Template, ...] = ALL_TEMPLATES, rare_words: int = 12, min_coverage: float = 0.6):
         self.templates = [(t.label, t.passage.encode().split(), t.phrase.encode().split()) for t in templates]
         self.rare_words, self.min_coverage = rare_words, min_coverage
         self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
@@ -115,7 +154,7 @@ class LicenceIndex:
         return found
 
 
-def document_frequencies(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES) -> tuple[dict[str, int], int]:
+def document_frequencies(docs: DataFrame, templates: tuple[Template, ...] = ALL_TEMPLATES) -> tuple[dict[str, int], int]:
     """In how many of all texts each template word stands, and the number of texts.
 
     The result has one entry per template word, whatever the size of ``docs``.
