@@ -59,8 +59,8 @@ def keep_positive_lines(tx: DataFrame) -> DataFrame:
 def clean_lines(tx: DataFrame, profile: str | Profile) -> DataFrame:
     """Clean transaction rows for one profile, adding nothing but keeping line_total.
 
-    ``quantile``: drop guests, normalise customer numbers, drop cancellations
-    (a missing invoice becomes 'nan' and stays), keep positive lines.
+    ``quantile``: drop guests and cancellations (a missing invoice becomes 'nan'
+    and stays), keep positive lines, normalise customer numbers.
     ``ntile``: keep lines with a customer, positive quantity and price and a
     present, non-cancelled invoice; customer numbers stay as stored.
     """
@@ -68,13 +68,15 @@ def clean_lines(tx: DataFrame, profile: str | Profile) -> DataFrame:
 
 
 def keep_clean(tx: DataFrame, profile: str | Profile) -> DataFrame:
-    """``clean_lines`` with all columns of ``tx``."""
+    """``clean_lines`` with all columns of ``tx``.
+
+    Customer numbers are rewritten last: text that is not a number stops the job
+    only on a line that is kept.
+    """
     prof = as_profile(profile)
-    out = drop_anonymous_lines(tx)
-    if prof.normalize_ids:
-        out = normalize_customer_ids(out)
-    out = drop_cancelled_invoices(out, keep_null=prof.keep_null_invoice)
-    return keep_positive_lines(out)
+    out = drop_cancelled_invoices(drop_anonymous_lines(tx), keep_null=prof.keep_null_invoice)
+    out = keep_positive_lines(out)
+    return normalize_customer_ids(out) if prof.normalize_ids else out
 
 
 def reject_reason(profile: str | Profile, invoice_no: Column, customer_id: Column, quantity: Column, unit_price: Column) -> Column:

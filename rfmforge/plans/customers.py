@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_AS_OF
-from ..functions.columns import qcut_rank_score
+from ..functions.columns import qcut_rank_score, round_money
 from ..operators import metrics, scoring
 from ..operators.ranking import DEFAULT_ROWS_PER_BUCKET, GlobalRanks
 from ..operators.scoring import QuantileScores
 from ..session import shared_work_dir
 from ..sinks.versioned import write_run
 from ..sources.tables import raw_invoice_lines
-from .lines import clean_lines_ntile, clean_lines_quantile
+from .lines import clean_lines, clean_lines_ntile, clean_lines_quantile
 
 
 def reference_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,9 +27,8 @@ def reference_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recency_elapsed_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole days from each customer's last clean purchase to the anchor."""
-    clean = clean_lines_quantile(spark, tables_dir)
-    anchor = metrics.anchor_timestamp(clean)
-    totals = metrics.customer_totals(clean)
+    totals = scoring.persisted(metrics.customer_totals(clean_lines_quantile(spark, tables_dir)))
+    anchor = metrics.anchor_timestamp(totals, "last_purchase")
     return totals.select("customer_id", "last_purchase", metrics.elapsed_days("last_purchase", anchor).alias("recency"))
 
 
@@ -39,11 +38,11 @@ def recency_calendar_days(spark: SparkSession, tables_dir: str, as_of: dt.date =
     return totals.select("customer_id", metrics.calendar_days("last_purchase", as_of).alias("recency_days"))
 
 
-def invoice_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct invoices per customer under both profiles' cleaning."""
+def invoice_frequency(spark: SparkSession, tables_dir: str, profiles: tuple[str, ...] = ("quantile", "ntile")) -> DataFrame:
+    """Distinct invoices per customer under each profile's cleaning."""
     parts = []
-    for name, clean in (("quantile", clean_lines_quantile(spark, tables_dir)), ("ntile", clean_lines_ntile(spark, tables_dir))):
-        totals = metrics.customer_totals(clean)
+    for name in profiles:
+        totals = metrics.customer_totals(clean_lines(spark, tables_dir, name))
         parts.append(totals.select(F.lit(name).alias("profile"), "customer_id", F.col("frequency").cast("bigint").alias("frequency")))
     return reduce(DataFrame.unionByName, parts)
 
@@ -199,40 +198,20 @@ def dataset_profile(spark: SparkSession, tables_dir: str, profiles: tuple[str, .
     Scored customers are the rows scoring keeps (for the script profile,
     customers with positive rounded spend and a purchase time; for the SQL
     profile, every customer), and revenue is the sum of their rounded spend.
-    Each measure is a single-row aggregate computed on the executors; only
-    those few numbers reach the driver, and no customer order is built.
+    Each profile reads the lines once, reduced to one row per customer.
     """
     raw = raw_invoice_lines(spark, tables_dir)
     raw_rows = raw.count()
     rows = []
     for name in profiles:
-        clean = clean_lines_quantile(spark, tables_dir) if name == "quantile" else clean_lines_ntile(spark, tables_dir)
-        lines = clean.agg(
-            F.count(F.lit(1)).alias("clean_rows"),
-            F.count_distinct("customer_id").alias("distinct_customers"),
-        ).first()
-        if name == "quantile":
-            scored, _ = scoring.quantile_candidates(clean)
-            money = "monetary"
-        else:
-            scored = metrics.customer_rfm_ntile(clean)
-            money = "monetary_value"
-        people = scored.agg(
-            F.count(F.lit(1)).alias("scored_customers"),
-            F.coalesce(F.sum(money), F.lit(0)).cast("decimal(38,2)").alias("total_revenue"),
-        ).first()
-        rows.append(
-            (
-                name,
-                raw_rows,
-                len(raw.columns),
-                lines["clean_rows"],
-                len(clean.columns),
-                lines["distinct_customers"],
-                people["scored_customers"],
-                people["total_revenue"],
-            )
-        )
+        script = name == "quantile"
+        clean = clean_lines(spark, tables_dir, name)
+        people = clean.groupBy("customer_id").agg(F.count("*").alias("lines"), F.sum("line_total").alias("spend"), F.max("invoice_ts").alias("last"))
+        money = round_money(F.col("spend"), half_even=script)
+        scored = (money > 0) & F.col("last").isNotNull() if script else F.lit(True)
+        totals = people.agg(F.coalesce(F.sum("lines"), F.lit(0)), F.count("*"), F.count_if(scored), F.coalesce(F.sum(F.when(scored, money)), F.lit(0)).cast("decimal(38,2)"))
+        clean_rows, customers, scored_customers, revenue = totals.first()
+        rows.append((name, raw_rows, len(raw.columns), clean_rows, len(clean.columns), customers, scored_customers, revenue))
     schema = (
         "profile string, raw_rows bigint, raw_columns int, clean_rows bigint, clean_columns int, "
         "distinct_customers bigint, scored_customers bigint, total_revenue decimal(38,2)"

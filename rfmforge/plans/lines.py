@@ -77,14 +77,14 @@ def cleaning_funnel(spark: SparkSession, tables_dir: str, profiles: tuple[str, .
     return cleaning.cleaning_funnels(raw, profiles)
 
 
-def quarantine_rejected_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write every line removed by either profile's cleaning, with its first broken rule, and read it back.
+def quarantine_rejected_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None, profiles: tuple[str, ...] = tuple(PROFILES)) -> DataFrame:
+    """Write every line removed by any of the profiles' cleaning, with its first broken rule, and read it back.
 
     The side table is written as a new committed run under ``out_dir``
     (default: the session's shared checkpoint folder).
     """
     raw = raw_invoice_lines(spark, tables_dir)
-    rejected = cleaning.rejected_lines_of(raw, list(PROFILES))
+    rejected = cleaning.rejected_lines_of(raw, profiles)
     target = out_dir or shared_work_dir(spark, "rfmforge", "quarantine")
     # Partitioned by profile and reason on write, without a shuffle: a reason
     # can hold an eighth of all lines, so it must not be funnelled into one task.

@@ -42,11 +42,10 @@ def segment_share_of_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ntile_segment_report(spark, tables_dir).select("segment", "customer_pct", "revenue_pct")
 
 
-def rank_segments_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Segment positions by revenue for both profiles."""
-    q = summary.rank_segments(quantile_segment_report(spark, tables_dir), "quantile")
-    n = summary.rank_segments(ntile_segment_report(spark, tables_dir), "ntile")
-    return q.unionByName(n)
+def rank_segments_by_revenue(spark: SparkSession, tables_dir: str, profiles: tuple[str, ...] = ("quantile", "ntile")) -> DataFrame:
+    """Segment positions by revenue for each profile."""
+    reports = {"quantile": quantile_segment_report, "ntile": ntile_segment_report}
+    return reduce(DataFrame.unionByName, [summary.rank_segments(reports[name](spark, tables_dir), name) for name in profiles])
 
 
 def top_segments_share(spark: SparkSession, tables_dir: str, n: int = 2) -> DataFrame:
@@ -59,16 +58,14 @@ def revenue_contribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summary.revenue_contribution(quantile_segment_report(spark, tables_dir))
 
 
-def attach_segment_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every scored customer of both profiles with its segment's playbook action (exact label match)."""
+def attach_segment_actions(spark: SparkSession, tables_dir: str, profiles: tuple[str, ...] = ("quantile", "ntile")) -> DataFrame:
+    """Every scored customer of each profile with its segment's playbook action (exact label match)."""
     playbook = read_table(spark, tables_dir, "segment_playbook").select(
         "segment", "action", "owner_team", F.col("priority").cast("int").alias("priority")
     )
     parts = []
-    for name, scored in (
-        ("quantile", quantile_scores(spark, tables_dir).scored),
-        ("ntile", score_customers_ntile(spark, tables_dir)),
-    ):
+    for name in profiles:
+        scored = quantile_scores(spark, tables_dir).scored if name == "quantile" else score_customers_ntile(spark, tables_dir)
         customers = scored.select(F.lit(name).alias("profile"), "customer_id", "segment")
         parts.append(join_small(customers, playbook, "segment", "left"))
     return reduce(DataFrame.unionByName, parts).select(

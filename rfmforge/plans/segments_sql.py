@@ -5,7 +5,8 @@ Means and shares are rounded from exact whole-number sums: ``half_up`` as
 divisor.
 """
 
-from .customers_sql import SCORED_NTILE_CTE, SCORED_QUANTILE_CTE
+from .customers_sql import NTILE_SEGMENT_CASE, SCORED_NTILE_CTE, SCORED_QUANTILE_CTE
+from .lines_sql import CLEAN_NTILE_CTE
 
 NTILE_SEGMENT_REPORT_SQL = "WITH " + SCORED_NTILE_CTE + """,
 seg_sums AS (
@@ -62,3 +63,28 @@ SELECT segment, total_customers, total_revenue,
        CAST(eq + CASE WHEN 2 * er > e_d OR (2 * er = e_d AND eq % 2 = 1) THEN 1 ELSE 0 END AS DOUBLE) / 100 AS revenue_share_pct
 FROM q
 ORDER BY total_revenue DESC, segment"""
+
+# Tiles over the lines before each of two dates, matched on the stored customer number.
+SEGMENT_MIGRATION_SQL = "WITH " + CLEAN_NTILE_CTE + """,
+dates(as_of) AS (VALUES (DATE '2023-01-01'), (DATE '2024-01-01')),
+rfm AS (
+  SELECT as_of, customer_id, as_of - CAST(max(invoice_ts) AS DATE) AS recency_days, count(DISTINCT invoice_no) AS orders,
+         round(sum(line_total), 2) AS monetary_value
+  FROM clean JOIN dates ON invoice_ts < as_of GROUP BY as_of, customer_id
+),
+tiles AS (
+  SELECT *,
+         ntile(5) OVER (PARTITION BY as_of ORDER BY recency_days DESC, customer_id) AS r_score,
+         ntile(5) OVER (PARTITION BY as_of ORDER BY orders, customer_id) AS f_score,
+         ntile(5) OVER (PARTITION BY as_of ORDER BY monetary_value, customer_id) AS m_score
+  FROM rfm
+),
+states AS (
+  SELECT as_of, customer_id, monetary_value,
+""" + NTILE_SEGMENT_CASE + """
+  FROM tiles
+)
+SELECT earlier.segment AS from_segment, later.segment AS to_segment, count(*) AS customers, sum(later.monetary_value) AS revenue_to
+FROM (FROM states WHERE as_of = DATE '2024-01-01') later
+LEFT JOIN (FROM states WHERE as_of = DATE '2023-01-01') earlier USING (customer_id)
+GROUP BY ALL"""

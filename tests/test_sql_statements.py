@@ -26,6 +26,7 @@ CASES = {
     "dataset_profile": (customers.dataset_profile, customers_sql.DATASET_PROFILE_SQL),
     "ntile_segment_report": (segments.ntile_segment_report, segments_sql.NTILE_SEGMENT_REPORT_SQL),
     "quantile_segment_report": (segments.quantile_segment_report, segments_sql.QUANTILE_SEGMENT_REPORT_SQL),
+    "segment_migration": (segments.segment_migration, segments_sql.SEGMENT_MIGRATION_SQL),
 }
 
 FOLDERS = ("sf0.001", "odd")
