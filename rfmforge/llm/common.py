@@ -15,15 +15,29 @@ from ..session import shared_work_dir
 from ..sinks.versioned import write_run
 
 SLICE_BYTES = 8 << 20
+LEAN = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES),
+}
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, lean: bool = False) -> DataFrame:
     """``df`` written once to the shared folder and read back.
 
     Later steps then survive the loss of any executor without repeating the
-    work above, and see the same rows however often they read them.
+    work above, and see the same rows however often they read them.  With
+    ``lean``, Python gets small batches, and what was shuffled for the table
+    leaves the executors' disks once it is written.
     """
-    path = write_run(df, shared_work_dir(df.sparkSession, "text", label), compression="zstd")
+    conf = df.sparkSession.conf
+    before = {name: conf.get(name) for name in LEAN} if lean else {}
+    try:
+        for name in before:
+            conf.set(name, LEAN[name])
+        path = write_run(df, shared_work_dir(df.sparkSession, "text", label), compression="zstd")
+    finally:
+        for name, value in before.items():
+            conf.set(name, value)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

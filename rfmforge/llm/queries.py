@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..session import shared_work_dir
 from ..sources.tables import read_table
 from . import katz, licenses, mixing, neighbours, packing, quality, simhash, substrings, token_files, top_products, warc, whole_vectors
+from .common import stored
 from .encode import tokenizer_path
 
 
@@ -66,7 +67,7 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log10 probability of every document, under a model of four fifths of them."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     model, words = katz.fit_katz(docs.where(katz.in_training()))
-    scores = katz.score_texts(docs, model, words)
+    scores = stored(katz.score_texts(docs, model, words), "scores", lean=True)
     return scores.select("doc_id", (~katz.in_training()).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 

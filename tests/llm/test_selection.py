@@ -75,16 +75,16 @@ def test_poisson_steps(rate):
     assert (1 - steps).sum() == pytest.approx(rate, rel=1e-6)  # the mean is the sum of the tails
 
 
-@pytest.mark.parametrize("min_share", [1e-6, 0.003])
-def test_scores_match_a_plain_katz_model(spark, min_share):
+@pytest.mark.parametrize("most", [1 << 18, 20])
+def test_scores_match_a_plain_katz_model(spark, most):
     docs = frame(spark)
-    model, counts = katz.fit_katz(docs.where(katz.in_training()), min_share)
+    model, counts = katz.fit_katz(docs.where(katz.in_training()), most)
     got = {r["doc_id"]: r for r in katz.score_texts(docs, model, counts).collect()}
     tokens = {i: [*(t or "").encode().lower().split(), b""] for i, t, *_ in documents()}
     training = [own for i, own in tokens.items() if zlib.crc32(str(i).encode()) % 5 != 1]
     words = Counter(w for own in training for w in own)
     total, distinct = sum(words.values()), len(words)
-    assert (len(model.words) < distinct) == (min_share > 1e-6)
+    assert (len(model.words) < distinct) == (most < distinct)
 
     def kept(n, slope):
         return n * (1 + 1 / n) ** (slope + 1)
