@@ -58,13 +58,18 @@ def _each(blocks: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
 
+def _one_of(hashed: Column, blocks: int) -> Column:
+    """The block of a row, of the same type as in ``_each``: Spark sends equal keys of different types to different tasks."""
+    return F.pmod(hashed, F.lit(blocks)).cast("int")
+
+
 def _bounds(points: DataFrame, cells: DataFrame, features: list[str], label: str, key: str, sizes: dict) -> DataFrame:
     """(label, low, high): bounds of every point's silhouette."""
     labels = list(sizes)
     point_blocks, cell_blocks = math.ceil(sum(sizes.values()) / POINTS_PER_BLOCK), math.ceil(cells.count() / CELLS_PER_BLOCK)
     left = points.select(F.xxhash64(key).alias("id"), F.col(label).alias("label"), *features)
-    left = left.withColumn("p", F.pmod("id", F.lit(point_blocks))).withColumn("c", _each(cell_blocks))
-    right = cells.withColumn("c", F.pmod(F.xxhash64(*features), F.lit(cell_blocks))).withColumn("p", _each(point_blocks))
+    left = left.withColumn("p", _one_of(F.col("id"), point_blocks)).withColumn("c", _each(cell_blocks))
+    right = cells.withColumn("c", _one_of(F.xxhash64(*features), cell_blocks)).withColumn("p", _each(point_blocks))
     kind = points.schema[label].dataType.simpleString()
     sums = left.groupBy("p", "c").cogroup(right.groupBy("p", "c")).applyInPandas(_distance_sums(features, labels), f"id long, label {kind}, low array<double>, high array<double>")
     if cell_blocks > 1:

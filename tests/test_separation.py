@@ -42,6 +42,15 @@ def test_encloses_the_exact_value(spark, monkeypatch, error):
     enclosed(separation.separation(table, AXES, "k", error), points, labels, error)
 
 
+def test_blocks_meet_in_tasks_of_their_own(spark, monkeypatch):
+    """Points and cells of one block meet also when Spark does not merge the shuffled partitions."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        test_encloses_the_exact_value(spark, monkeypatch, 0.02)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_equal_points_score_zero(spark):
     table = spark.createDataFrame([(i, k, 0.1, 0.2, 0.3) for i, k in enumerate("aaabbb")], "customer_id int, k string, x double, y double, z double")
     assert {r[2:] for r in separation.separation(table, AXES, "k")} == {(0.0, 0.0)}
