@@ -63,6 +63,14 @@ def test_lloyd_from_fixed_centroids_matches_numpy(spark):
     np.testing.assert_allclose(np.array(run.centroids), c, rtol=1e-9, atol=1e-9)
 
 
+def test_silhouette_counts_every_pair_in_unmerged_partitions(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        test_silhouette_matches_brute_force(spark, 7)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.mark.parametrize("block", [7, 2048])
 def test_silhouette_matches_brute_force(spark, block):
     df, x, labels = _points(spark, n_per=25, seed=2)
