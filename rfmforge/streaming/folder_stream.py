@@ -1,9 +1,9 @@
 """Ingest store drop-folder files as they arrive, each file exactly once.
 
-Structured Streaming's binary-file source hands over one arriving file per
-micro-batch (progress kept in the checkpoint).  Each batch appends the file to
-a registry, parses it if it is an eligible CSV or workbook, and checks its
-header.  The raw line table is the parsed rows of the files that the
+Structured Streaming's binary-file source hands over the files that have
+arrived, oldest first, in micro-batches of limited size (progress kept in the
+checkpoint).  Each batch appends its files to a registry, parses the eligible CSVs
+and workbooks among them in parallel, and checks their headers.  The raw line table is the parsed rows of the files that the
 folder-level choice currently selects, so when the first eligible CSV arrives
 in a folder, rows read earlier from that folder's workbooks drop out.
 Spark's listing skips hidden names (starting with '_' or '.'), which are
@@ -23,6 +23,7 @@ from . import state
 REGISTRY_SCHEMA = "file_path string, folder string, file_name string, modified_at timestamp_ntz, kind string"
 REGISTRY_SCHEMA_COLUMNS = ["file_path", "folder", "file_name", "modified_at", "kind"]
 HEADER_SCHEMA = "file_path string, sheet string, header string, missing string, extra string, ok boolean"
+BATCH_BYTES = 256 << 20  # of files in a micro-batch; a larger file comes alone
 # Columns of Spark's binary-file source.
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -83,13 +84,13 @@ def apply_files(batch: DataFrame, epoch: int, landing_root: str, files_store: st
 def start_folder_ingest(
     spark: SparkSession, landing_dir: str, state_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Start ingesting files arriving under ``landing_dir`` (folders of store drops), one per micro-batch."""
+    """Start ingesting files arriving under ``landing_dir`` (folders of store drops), about ``BATCH_BYTES`` per micro-batch."""
     root = _qualified(spark, landing_dir)
     source = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
         .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", 1)
+        .option("maxBytesPerTrigger", BATCH_BYTES)
         .option("maxFileAge", "36500d")
         .load(landing_dir)
     )
