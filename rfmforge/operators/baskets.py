@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +36,15 @@ def bought_together(items: DataFrame, chunk: int = CHUNK) -> DataFrame:
     return counts.select(F.inline(ways))
 
 
+def _numbered(column: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct texts in order, and the place of each row's text among them; no text becomes a Python object."""
+    coded = pa.concat_arrays(column.chunks).dictionary_encode()
+    order = pc.sort_indices(coded.dictionary).to_numpy()
+    place = np.empty(len(order), np.int32)
+    place[order] = np.arange(len(order))
+    return coded.dictionary.take(pa.array(order)), place[coded.indices.to_numpy()]
+
+
 def recommend(owned: DataFrame, together: DataFrame, many: int = 5) -> DataFrame:
     """(customer_id, rank, stock_code, score): the ``many`` best products that a customer doesn't own.
 
@@ -52,19 +62,22 @@ def recommend(owned: DataFrame, together: DataFrame, many: int = 5) -> DataFrame
     def best(people: pa.Table, pairs: pa.Table) -> pa.Table:
         found: list[tuple[str, str, int]] = []
         if people.num_rows and pairs.num_rows:
-            pairs = pairs.sort_by("owned")
-            names, product = np.unique(pairs.column("stock_code").to_numpy().astype(str), return_inverse=True)
-            keys, starts = np.unique(pairs.column("owned").to_numpy().astype(str), return_index=True)
-            ends, together = np.append(starts[1:], pairs.num_rows), pairs.column("together").to_numpy()
-            row_of, place_of = {k: i for i, k in enumerate(keys.tolist())}, {k: i for i, k in enumerate(names.tolist())}
-            for customer, codes in zip(people.column("customer_id").to_pylist(), people.column("codes").to_pylist(), strict=True):
+            keys, key_of = _numbered(pairs.column("owned"))
+            names, product = _numbered(pairs.column("stock_code"))
+            order = np.argsort(key_of, kind="stable")
+            product, together = product[order], pairs.column("together").to_numpy()[order]
+            starts = np.searchsorted(key_of[order], np.arange(len(keys) + 1))
+            codes = people.column("codes").combine_chunks()
+            ends = np.cumsum(pc.list_value_length(codes).to_numpy())
+            rows, places = (pc.fill_null(pc.index_in(codes.flatten(), known), -1).to_numpy() for known in (keys, names))
+            for customer, own in zip(people.column("customer_id").to_pylist(), np.split(np.arange(ends[-1]), ends[:-1]), strict=True):
                 scores = np.zeros(len(names), np.int64)
-                for row in (row_of[c] for c in codes if c in row_of):
-                    own = slice(starts[row], ends[row])
-                    scores[product[own]] += together[own]
-                scores[[place_of[c] for c in codes if c in place_of]] = 0
+                for row in rows[own][rows[own] >= 0]:
+                    met = slice(starts[row], starts[row + 1])
+                    scores[product[met]] += together[met]
+                scores[places[own][places[own] >= 0]] = 0
                 top = np.argsort(-scores, kind="stable")[:many]
-                found += [(customer, str(names[i]), int(scores[i])) for i in top if scores[i] > 0]
+                found += [(customer, names[i].as_py(), int(scores[i])) for i in top.tolist() if scores[i] > 0]
         columns = list(zip(*found, strict=True)) or [(), (), ()]
         return pa.table({"customer_id": pa.array(columns[0], pa.string()), "stock_code": pa.array(columns[1], pa.string()), "score": pa.array(columns[2], pa.int64())})
 
