@@ -10,6 +10,10 @@ apart agree in all surviving grams of some place.  The posting lists of those
 grams are merged by a join on their common key.  The few letters between the
 surviving grams are all that can differ, so their edit distance verifies a pair;
 a posting stays short however long its word is.
+
+Tables that grow with the vocabulary are joined by merging.  Their files are
+compressed, so that Spark would take them for small ones and send them whole
+through its driver to every executor.
 """
 
 from __future__ import annotations
@@ -152,7 +156,7 @@ def near_words(words: DataFrame) -> DataFrame:
     postings = words.select("word_id", "word").mapInArrow(index, "key long, word_id long, letters string")
     others = postings.select("key", F.col("word_id").alias("near_id"), F.col("letters").alias("near_letters"))
     verified = (F.col("word_id") < F.col("near_id")) & (F.levenshtein("letters", "near_letters", 1) == 1)
-    found = postings.join(others, "key").where(verified).select("word_id", "near_id").distinct()
+    found = postings.join(others.hint("merge"), "key").where(verified).select("word_id", "near_id").distinct()
     ways = F.array(F.struct("word_id", "near_id"), F.struct(F.col("near_id").alias("word_id"), F.col("word_id").alias("near_id")))
     return found.select(F.inline(ways))
 
@@ -166,14 +170,16 @@ def group_variants(words: DataFrame, times: int = 10) -> DataFrame:
     the last one, and is the word itself if it has none.
     """
     words = stored(words.select(F.monotonically_increasing_id().alias("word_id"), "word", "n"), "words")
-    near = near_words(words).join(words.select(F.col("word_id").alias("near_id"), F.col("word").alias("near"), F.col("n").alias("near_n")), "near_id")
+    named = words.select(F.col("word_id").alias("near_id"), F.col("word").alias("near"), F.col("n").alias("near_n"))
+    near = near_words(words).join(named.hint("merge"), "near_id")
     best = near.groupBy("word_id").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("rank"), "near")).alias("best"))
     close = -F.col("best.rank") >= times * F.col("n")
-    grouped = words.join(best, "word_id", "left").select(
+    grouped = words.join(best.hint("merge"), "word_id", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(close, F.col("best.near")).alias("form"), F.when(close, -F.col("best.rank")).alias("form_n")
     )
     grouped = stored(grouped, "variants")
-    return grouped.join(_roots(grouped.where("form is not null").select("word", "form")), "word", "left").withColumn("root", F.coalesce("root", "word"))
+    roots = _roots(grouped.where("form is not null").select("word", "form"))
+    return grouped.join(roots.hint("merge"), "word", "left").withColumn("root", F.coalesce("root", "word"))
 
 
 def _roots(forms: DataFrame) -> DataFrame:
@@ -181,7 +187,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     roots = forms.withColumnRenamed("form", "root")
     while True:
         onward = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        step = stored(roots.join(onward, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "roots")
+        step = stored(roots.join(onward.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "roots")
         roots = step.select("word", "root")
         if step.where("moved").isEmpty():
             return roots

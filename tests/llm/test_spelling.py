@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 from text_rows import documents, frame
 
 from rfmforge.llm import spelling
@@ -55,6 +56,14 @@ def test_variants_match_all_pairs(spark):
     assert any(r[4] not in (w, r[2]) for w, r in slow_variants(counts).items())
 
 
+def test_no_table_of_words_is_broadcast(spark):
+    words = spark.createDataFrame([(w, n) for w, n in made_up_words().items() if len(w) < 99], "word string, n long")
+    numbered = words.withColumn("word_id", F.monotonically_increasing_id())
+    for joined in (spelling.near_words(numbered), spelling.group_variants(words)):
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_words_one_edit_apart_share_a_key():
     rng = random.Random(8)
     words = ["".join(rng.choice("enrtx") for _ in range(rng.randint(1, 9))) for _ in range(400)]
