@@ -150,3 +150,15 @@ def test_elapsed_day_recency_counts_whole_days(spark):
     rfm = {r.customer_id: r.recency for r in metrics.customer_rfm_quantile(to_transactions(raw)).collect()}
     # anchor = 2011-01-04 01:00; a: 2 days 2 hours -> 2, b: exactly 1 day -> 1
     assert rfm == {"a": 2, "b": 1}
+
+
+def test_small_kept_tables_have_few_partitions(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 60)
+    try:
+        kept = scoring.persisted(spark.range(100).groupBy("id").count())
+        assert kept.count() == 100
+        assert kept.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+        kept.unpersist()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
