@@ -9,10 +9,12 @@ from ..functions.columns import has_customer, integer_customer_id, is_cancellati
 from ..operators.cancellations import settle_cancellations
 from ..session import shared_work_dir
 from ..sinks.versioned import write_run
-from .reports import drop_reexported_invoices
+from ..sources.tables import raw_invoice_lines
+from .reports import lines_of_last_exports
 
 MOVES = "customer_id string, invoice_no string, stock_code string, at timestamp_ntz, units bigint, revenue decimal(38,7), settled bigint"
 UNITS = 10**7  # of the smallest part of a line total
+CROWDED = 1_000_000  # lines of a customer from which they are settled day by day
 
 
 def write_settled_moves(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
@@ -24,11 +26,15 @@ def write_settled_moves(spark: SparkSession, tables_dir: str, out_dir: str) -> s
     """
     cancels = is_cancellation(F.col("invoice_no"))
     quantity, price = quantity_decimal(F.col("quantity")), price_decimal(F.col("unit_price"))
-    known = drop_reexported_invoices(spark, tables_dir).where(F.col("invoice_no").isNotNull() & F.col("invoice_ts").isNotNull() & has_customer(F.col("customer_id")))
-    moved = known.where(F.when(cancels, quantity < 0).otherwise(positive(quantity) & positive(price)))
-    lines = moved.select(
-        integer_customer_id(F.col("customer_id")).alias("customer_id"),
+    known = F.col("invoice_no").isNotNull() & F.col("invoice_ts").isNotNull() & has_customer(F.col("customer_id"))
+    moved = known & F.when(cancels, quantity < 0).otherwise(positive(quantity) & positive(price))
+    customer = integer_customer_id(F.col("customer_id")).alias("customer_id")
+    raw = raw_invoice_lines(spark, tables_dir)
+    crowded = raw.where(moved).groupBy(customer).count().where(F.col("count") > CROWDED).collect()
+    lines = lines_of_last_exports(raw).where(moved).select(
+        customer,
         "invoice_no",
+        "source_file",
         "stock_code",
         cancels.alias("cancels"),
         F.abs("quantity").alias("units"),
@@ -37,10 +43,11 @@ def write_settled_moves(spark: SparkSession, tables_dir: str, out_dir: str) -> s
     )
     # A sale counts from its first line on; each time of a cancellation stands for itself.
     own_time = F.when(F.col("cancels"), F.col("at")).alias("own_time")
-    moves = lines.groupBy("customer_id", "invoice_no", "stock_code", "cancels", own_time).agg(
+    # All lines of an invoice have one source_file here; they already lie together by the two.
+    moves = lines.groupBy("customer_id", "invoice_no", "source_file", "stock_code", "cancels", own_time).agg(
         F.min("at").alias("at"), F.sum("units").alias("units"), F.sum("line_total").cast("decimal(38,7)").alias("revenue")
     )
-    settled = settle_cancellations(moves.drop("own_time"))
+    settled = settle_cancellations(moves.drop("own_time", "source_file"), [r["customer_id"] for r in crowded])
     told = settled.where(~F.col("cancels") | (F.col("settled") < F.col("units")))
     part = F.when(F.col("cancels"), "unmatched").otherwise("sales").alias("part")
     return write_run(told.select(*[field.split()[0] for field in MOVES.split(", ")], part), out_dir, partition_by=("part",))

@@ -89,9 +89,14 @@ def unscored_customers(spark: SparkSession, tables_dir: str, out_dir: str | None
 def drop_reexported_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw invoice lines with each invoice kept only from the last export that carried it."""
     raw = raw_invoice_lines(spark, tables_dir)
+    return lines_of_last_exports(raw).unionByName(raw.where("invoice_no is null"))
+
+
+def lines_of_last_exports(raw: DataFrame) -> DataFrame:
+    """The lines of ``raw`` that have an invoice and come from the last export that carried it."""
     last = raw.where("invoice_no is not null").groupBy("invoice_no").agg(F.max(F.struct("loaded_at", "source_file")).alias("last"))
     last = last.select("invoice_no", "last.source_file")
-    return raw.join(last, ["invoice_no", "source_file"], "left_semi").select(raw.columns).unionByName(raw.where("invoice_no is null"))
+    return raw.join(last, ["invoice_no", "source_file"], "left_semi").select(raw.columns)
 
 
 def net_revenue_report(spark: SparkSession, tables_dir: str) -> DataFrame:

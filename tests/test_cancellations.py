@@ -8,6 +8,7 @@ from decimal import ROUND_HALF_EVEN, Decimal
 
 from pyspark.sql import functions as F
 
+from rfmforge.operators.cancellations import settle_cancellations
 from rfmforge.plans import cancellations, reports
 
 CENT = Decimal("0.01")
@@ -62,6 +63,24 @@ def test_tables_match_one_by_one(spark, odd, tmp_path):
     assert kept and unmatched
 
 
+def test_crowded_customers_settle_alike_and_others_move_once(spark):
+    """Made-up sales and cancellations of two customers, settled day by day for none, one or both of them."""
+    drawn = [F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(n)) for seed, n in enumerate((2, 3, 200, 3, 9))]
+    moves = spark.range(600).select(
+        drawn[0].cast("string").alias("customer_id"),
+        drawn[1].cast("string").alias("stock_code"),
+        F.timestamp_add("HOUR", drawn[2], F.lit("2023-01-01").cast("timestamp_ntz")).alias("at"),
+        F.col("id").cast("string").alias("invoice_no"),
+        (drawn[3] == 0).alias("cancels"),
+        (1 + drawn[4]).alias("units"),
+    )
+    settled = settle_cancellations(moves)
+    want = sorted(settled.collect())
+    assert any(0 < r["settled"] < r["units"] for r in want)
+    assert all(sorted(settle_cancellations(moves, crowded).collect()) == want for crowded in (["1"], ["0", "1"]))
+    assert settled._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("Exchange hashpartitioning") == 1
+
+
 def test_crowded_days_and_ties(spark, odd, tmp_path):
     """Few products, customers and times, so that sales and cancellations meet often, within and across days."""
     table = spark.read.parquet(f"{odd}/invoice_lines.parquet").where("invoice_no is not null").limit(3000)
