@@ -15,13 +15,13 @@ task's memory.  All others are looked up in a table dealt into ``PARTS`` parts b
 Pairs and lookups travel packed: a slice of texts sends one row to each part, with
 its keys in order as compressed differences.  Frequent words have small numbers, and
 equal histories lie together, so that a pair takes a few bytes.  Answers go back to
-their slice in the same way.
+their slice by text, as counts wherever the slice can work out the rest from them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -184,6 +184,21 @@ def _dealt(keys: np.ndarray, columns: list[np.ndarray]) -> tuple[np.ndarray, lis
     return part[cuts], [first, *([packed(c[a:b]) for a, b in spans] for c in columns[1:])]
 
 
+def packed_answers(texts: np.ndarray, counts: np.ndarray, scores: np.ndarray) -> list[bytes]:
+    """Packed columns of answers in order of their texts; answers with a count above 0 have no score."""
+    order = np.argsort(texts, kind="stable")
+    counts = counts[order]
+    return [packed(np.diff(texts[order], prepend=0)), packed(counts), packed(scores[order][counts <= 0])]
+
+
+def unpacked_answers(texts: bytes, counts: bytes, scores: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(texts, counts, scores) as given to ``packed_answers``, in order of texts; answers with a count above 0 score 0."""
+    counts = unpacked(counts)
+    score = np.zeros(len(counts))
+    score[counts <= 0] = unpacked(scores, np.float64)
+    return np.cumsum(unpacked(texts)), counts, score
+
+
 def _pairs_in(batch: pa.RecordBatch) -> Iterator[list[np.ndarray]]:
     """(left, right, n) of each packed row."""
     for left, *others in zip(*(batch.column(c).to_pylist() for c in ("left", "right", "n")), strict=True):
@@ -367,7 +382,9 @@ def score_texts(docs: DataFrame, model: KatzModel, counts: DataFrame, key: str =
     kind = docs.schema[key].dataType.simpleString()
     names = ["id", "text", "n_tokens", "n_known", "base_score", "score"]
     own = f"struct<id:{kind},text:bigint,n_tokens:bigint,n_known:bigint,base_score:double,score:double>"
-    other, slope = len(model.words), model.pair_slope
+    other, none = len(model.words), np.zeros(0, np.int64)
+    # What turns counts into chances, without the words and pairs.
+    scale = replace(model, words=none, ranks=none, counts=none, chance=none, backoff=none, pairs=none, pair_counts=none)
 
     def asked(batches):
         """Per text one line with what memory answers; per slice and part of the table the keys to look up, with their texts."""
@@ -399,18 +416,15 @@ def score_texts(docs: DataFrame, model: KatzModel, counts: DataFrame, key: str =
             yield pa.RecordBatch.from_arrays(columns, ["part", "row", "keys", "texts", "own"])
 
     def answer(table, keys):
-        """(known words, base score, score, count of a pair of numbered words) that each key adds."""
+        """(count, score) of each key: n of a pair of numbered words, -1 - n of a word and its backoff weight, else 0 and what the key adds."""
         place, found = _places(table[0], keys)
         n, score = np.zeros(len(keys), np.int64), np.zeros(len(keys))
         n[found], score[found] = table[1][place[found]], table[2][place[found]]
         word, numbers = keys < 0, (keys >= 0) & (keys < HASHED)
-        base = np.zeros(len(keys))
-        base[word] = model.base(n[word])
-        score[word] += model.word_chance(n[word])
         new = numbers & ~found
         history, second = keys[new] >> BITS, keys[new] & ((1 << BITS) - 1)
         score[new] = model.backoff[history] + model.chance[second] + np.log10(model.counts[history])
-        return (word & found).astype(np.int64), base, score, np.where(numbers, n, 0)
+        return np.where(word, -1 - n, np.where(numbers, n, 0)), score
 
     def answered(batches):
         """Rows come by part, the table's first; each part of the table is held while its lookups pass."""
@@ -419,7 +433,7 @@ def score_texts(docs: DataFrame, model: KatzModel, counts: DataFrame, key: str =
             lines = batch.column("own")
             mine = batch.filter(lines.is_valid())
             nothing = pa.nulls(mine.num_rows, pa.binary())
-            yield pa.RecordBatch.from_arrays([mine.column("row"), *[nothing] * 5, mine.column("own")], ["row", "texts", *names[3:], "pairs", "own"])
+            yield pa.RecordBatch.from_arrays([mine.column("row"), *[nothing] * 3, mine.column("own")], ["row", "texts", "counts", "scores", "own"])
             batch = batch.filter(pc.invert(lines.is_valid()))
             parts, asks = batch.column("part").to_numpy(), batch.column("row").to_numpy() >= 0
             cuts = np.flatnonzero(np.r_[True, (np.diff(parts) != 0) | (np.diff(asks) != 0)][: len(parts)])
@@ -437,22 +451,26 @@ def score_texts(docs: DataFrame, model: KatzModel, counts: DataFrame, key: str =
                     table = [np.concatenate(c) for c in zip(*held, strict=True)] if held else [np.zeros(0, np.int64)] * 3
                     order = np.argsort(table[0])
                     table, held = [c[order] for c in table], []
-                answers = [[texts, *map(packed, answer(table, np.cumsum(unpacked(keys))))] for keys, texts in _packed_rows(rows, "keys", "texts")]
+                answers = [packed_answers(unpacked(texts), *answer(table, np.cumsum(unpacked(keys)))) for keys, texts in _packed_rows(rows, "keys", "texts")]
                 columns = [pa.array(c, pa.binary()) for c in zip(*answers, strict=True)]
-                yield pa.RecordBatch.from_arrays([rows.column("row"), *columns, pa.nulls(len(answers), lines.type)], ["row", "texts", *names[3:], "pairs", "own"])
+                yield pa.RecordBatch.from_arrays([rows.column("row"), *columns, pa.nulls(len(answers), lines.type)], ["row", "texts", "counts", "scores", "own"])
 
     def summed(group: pa.Table) -> pa.Table:
         """The texts of one slice with all answers added."""
         lines = group.column("own").combine_chunks()
         mine = pa.Table.from_arrays(lines.filter(lines.is_valid()).flatten(), names).sort_by("text")
         answers = group.filter(pc.is_valid(group.column("texts")))
-        texts, pairs = (np.concatenate([np.zeros(0, np.int64), *map(unpacked, answers.column(c).to_pylist())]) for c in ("texts", "pairs"))
+        added = [unpacked_answers(*a) for a in zip(*(answers.column(c).to_pylist() for c in ("texts", "counts", "scores")), strict=True)]
+        texts, counts, score = (np.concatenate([first, *rest]) for first, *rest in zip((none, none, np.zeros(0)), *added, strict=True))
+        # A word rarer than those in memory has the count -1 - n, a pair of numbered words n.
+        word, pair = counts < 0, counts > 0
+        score[pair] = np.log10(discounted(counts[pair], scale.pair_slope))
+        score[word] += scale.word_chance(-1 - counts[word])
+        base = np.zeros(len(counts))
+        base[word] = scale.base(-1 - counts[word])
         columns = [mine.column("id"), mine.column("n_tokens")]
-        for name in names[3:]:
+        for name, values in zip(names[3:], (counts < -1, base, score), strict=True):
             start = mine.column(name).to_numpy()
-            values = np.concatenate([np.zeros(0, start.dtype), *(unpacked(v, start.dtype) for v in answers.column(name).to_pylist())])
-            if name == "score":
-                values[pairs > 0] = np.log10(discounted(pairs[pairs > 0], slope))
             columns.append(pa.array((start + np.bincount(texts, values, len(start))).astype(start.dtype)))
         return pa.Table.from_arrays(columns, ["id", "n_tokens", *names[3:]])
 
@@ -461,7 +479,7 @@ def score_texts(docs: DataFrame, model: KatzModel, counts: DataFrame, key: str =
     lookups = rows.mapInArrow(asked, f"part int, row long, keys binary, texts binary, own {own}")
     table = counts.withColumnRenamed("counts", "texts").withColumn("row", F.lit(-1).cast("long"))
     met = lookups.unionByName(table, allowMissingColumns=True).repartition("part").sortWithinPartitions("part", "row")
-    answers = met.mapInArrow(answered, f"row long, texts binary, n_known binary, base_score binary, score binary, pairs binary, own {own}")
+    answers = met.mapInArrow(answered, f"row long, texts binary, counts binary, scores binary, own {own}")
     result = f"id {kind}, n_tokens long, n_known long, base_score double, score double"
     return answers.groupBy("row").applyInArrow(summed, result).withColumnRenamed("id", key)
 

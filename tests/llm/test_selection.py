@@ -75,6 +75,16 @@ def test_poisson_steps(rate):
     assert (1 - steps).sum() == pytest.approx(rate, rel=1e-6)  # the mean is the sum of the tails
 
 
+def test_answers_travel_in_order_of_texts():
+    rng = np.random.default_rng(3)
+    texts, counts = rng.integers(0, 900, 5000), rng.integers(-2, 9, 5000)
+    scores = np.where(counts > 0, 0.0, rng.random(5000))
+    columns, order = katz.packed_answers(texts, counts, scores), np.argsort(texts, kind="stable")
+    for got, want in zip(katz.unpacked_answers(*columns), (texts, counts, scores), strict=True):
+        assert (got == want[order]).all()
+    assert len(columns[0]) < len(katz.packed(texts)) / 2
+
+
 @pytest.mark.parametrize("most", [1 << 18, 20])
 def test_scores_match_a_plain_katz_model(spark, most):
     docs = frame(spark)
