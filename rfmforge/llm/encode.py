@@ -22,10 +22,10 @@ import pyarrow.compute as pc
 CUT = "\0"
 # Texts whose blanks come in mixed runs, start the text, or that hold the cut mark.
 _UNSAFE = r"(^|[\s\p{Z}\x0b\x1c-\x1f\x{85}\x{180e}]) |\x00"
-
 # Byte-level vocabularies write each byte as one visible character: itself where it has one, else from U+0100 on.
 _VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(sorted(set(range(256)) - _VISIBLE))}
+BLANK = chr(BYTE_LETTERS[32])
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -63,8 +63,12 @@ class TextEncoder:
             return None
         if self.drops_blanks:
             piece = word.lower()
-            if not piece.isascii() and not (piece.isalpha() and unicodedata.is_normalized("NFC", word) and "\u03a3" not in word):
+            if piece.isascii():
+                return piece
+            if not (piece.isalpha() and unicodedata.is_normalized("NFC", word) and "\u03a3" not in word):
                 return None
+        elif word.isascii():
+            return word if word is piece else BLANK + word
         return piece.encode().decode("latin-1").translate(BYTE_LETTERS)
 
     def _pieces(self, pieces: list[str]) -> list[bytes]:
@@ -98,18 +102,17 @@ class TextEncoder:
         parts = pc.split_pattern(pc.replace_substring_regex(cut, r"(\p{L})([.,])", rf"\1{mark}\2"), mark)
         starts = np.concatenate([[0], np.cumsum(pc.list_value_length(parts).to_numpy(zero_copy_only=False), dtype=np.int64)])
         coded = parts.flatten().dictionary_encode()
-        piece = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-        ids = self._pieces(coded.dictionary.to_pylist())
+        # By way of NumPy, Arrow makes Python texts several times faster.
+        piece, ids = coded.indices, self._pieces(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
         rest = np.flatnonzero(whole.to_numpy(zero_copy_only=False))
         if len(rest):
+            piece = piece.to_numpy(zero_copy_only=False).copy()
             piece[starts[rest]] = len(ids) + np.arange(len(rest))
             ids = ids + self._whole(texts.take(pa.array(rest)).to_pylist())
-        size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        begin = np.cumsum(size) - size
-        sizes = size[piece]
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        at = np.arange(ends[-1]) + np.repeat(begin[piece] - ends[:-1], sizes)
-        return np.frombuffer(b"".join(ids), np.uint32)[at], ends[starts]
+        # Arrow copies the ids of all pieces end to end.
+        _, ends, data = pa.array(ids, pa.large_binary()).take(pa.array(piece)).buffers()
+        ends = np.frombuffer(ends, np.int64, len(piece) + 1)[starts] // 4
+        return np.frombuffer(data or b"", np.uint32, ends[-1]), ends
 
 
 @functools.lru_cache(maxsize=1)

@@ -86,3 +86,14 @@ def test_empty_tables(spark):
     assert token_files.read_token_files(spark, folder).count() == 0
     assert packing.pack_pieces(packing.token_pieces(none, path, 0)).count() == 0
     assert sentence(1, 3)
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_ids_end_to_end_are_those_of_each_text(name):
+    # Made-up texts: plain and accented words, stops, mixed blanks, none at all.
+    texts = ["", "The cat, the dog.\nÉté à Paris", "  two blanks", " a", "", "line\nline\0mark", "word " * 50]
+    coder = encode.TextEncoder(encode.tokenizer_path(name))
+    for some in (texts, texts[:1], texts[2:3]):
+        ids, starts = coder.encode(pa.array(some, pa.string()))
+        want = [coder.tokenizer.encode(text, add_special_tokens=False).ids for text in some]
+        assert [ids[a:b].tolist() for a, b in zip(starts[:-1], starts[1:], strict=True)] == want
