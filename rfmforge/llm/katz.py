@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from .common import stored, text_slices, texts_of
-from .words import Words, mixed, split_words
+from .words import Words, byte_hashes, mixed, split_words
 
 BITS = 21  # of a word's number inside a pair's key
 WORD = np.uint64(1 << 63)  # set in the keys of words, not in those of pairs
@@ -115,8 +115,7 @@ def _places(ordered: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def word_hashes(words: Words) -> np.ndarray:
     """The key of each distinct word, A-Z lower-cased."""
-    values = pc.ascii_lower(words.distinct).cast(pa.binary()).to_pylist()
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values)) | WORD
+    return byte_hashes(pc.ascii_lower(words.distinct)) | WORD
 
 
 def discounted(counts, slope: float):

@@ -50,6 +50,29 @@ def split_words(texts: pa.Array) -> Words:
     return Words(starts, encoded.indices.to_numpy(zero_copy_only=False), encoded.dictionary)
 
 
+def byte_hashes(texts: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each text (no nulls), for all texts at once.
+
+    Each byte is multiplied by numbers of its place, and two such sums are mixed.
+    Beyond the last place the numbers start again, each time multiplied anew.
+    """
+    texts = texts.cast(pa.large_binary())
+    size = pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
+    starts = np.cumsum(size) - size
+    if not size.sum():
+        return np.zeros(len(size), np.uint64)
+    first = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset]
+    data = np.frombuffer(texts.buffers()[2], np.uint8)[first : first + size.sum()].astype(np.uint64) + np.uint64(1)
+    place = np.arange(len(data)) - np.repeat(starts, size)
+    if size.max() > 32:
+        data *= mixed((place >> 5).astype(np.uint64)) | np.uint64(1)
+    place &= 31
+    out, filled = np.zeros((2, len(size)), np.uint64), size > 0
+    for row, places in zip(out, (PLACES[:32], PLACES[32:]), strict=True):
+        row[filled] = np.add.reduceat(data * places[place], starts[filled])
+    return mixed(mixed(out[0]) + out[1])
+
+
 def window_hashes(values: np.ndarray, size: int) -> np.ndarray:
     """Hash of every run of ``size`` consecutive values; element i starts at value i."""
     n = max(0, len(values) - size + 1)

@@ -15,6 +15,7 @@ from text_rows import SCHEMA, documents, frame, sentence
 
 from pyspark.sql import functions as F
 from rfmforge.llm import katz, licenses, mixing, neighbours, quality, warc
+from rfmforge.llm.words import byte_hashes
 from rfmforge.session import shared_work_dir
 
 
@@ -165,3 +166,11 @@ def test_empty_tables(spark):
     assert katz.score_texts(frame(spark), model, words).count() == len(documents())
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert neighbours.nearest_neighbours(vectors, F.lit(True)).count() == 0
+
+
+def test_words_are_hashed_at_once_and_apart():
+    words = [*map(str, range(20_000)), *("a" * n for n in range(1, 200)), *("b" * n + "a" + "b" * (99 - n) for n in range(100))]
+    hashes = byte_hashes(pa.array(words))
+    assert len(np.unique(hashes)) == len(words)
+    assert (byte_hashes(pa.array(words).slice(7, 50)) == hashes[7:57]).all()
+    assert len(byte_hashes(pa.array([], pa.string()))) == 0
